@@ -49,12 +49,30 @@ def list_raw_files(listing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
     )
 
 
-def _candidate_key(prefix: str) -> Column:
+def _candidate_key(prefix: str | None) -> Column:
+    """Objects to clean: gzip-named files directly under ``prefix``; with no prefix, all."""
     key = F.col("object_key")
+    if prefix is None:
+        return F.lit(True)
     return directly_under(key, prefix) & is_gzip_candidate(basename(key))
 
 
-def text_lines(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def candidate_objects(listing: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
+    """Listing rows to clean, with file name, station id and whether the bytes are gzip."""
+    if prefix is not None:
+        return list_raw_files(listing, prefix).filter("is_candidate")
+    name = basename(F.col("object_key"))
+    return listing.select(
+        "object_key",
+        name.alias("file_name"),
+        file_stem(name).alias("station_id"),
+        "landed_at",
+        F.lit(True).alias("is_candidate"),
+        F.col("content_encoding").isNotNull().alias("is_gzip"),
+    )
+
+
+def text_lines(lines: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Non-blank lines of candidate objects, without their final carriage return."""
     return (
         lines.filter(_candidate_key(prefix))
@@ -63,7 +81,7 @@ def text_lines(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     )
 
 
-def file_verdicts(listing: DataFrame, lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def file_verdicts(listing: DataFrame, lines: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """One row per candidate object with the reason it is rejected (null when accepted).
 
     Reasons, first match wins: 'not_gzip' (stored as plain bytes), 'no_lines' (no
@@ -71,7 +89,7 @@ def file_verdicts(listing: DataFrame, lines: DataFrame, prefix: str = DEFAULT_PR
     The first line of each object is found by a partial aggregation, so a very large
     object costs one combined row per task, not one task holding all its lines.
     """
-    candidates = list_raw_files(listing, prefix).filter("is_candidate")
+    candidates = candidate_objects(listing, prefix)
     first = (
         text_lines(lines, prefix)
         .groupBy("object_key")
@@ -86,6 +104,7 @@ def file_verdicts(listing: DataFrame, lines: DataFrame, prefix: str = DEFAULT_PR
         "object_key",
         "file_name",
         "station_id",
+        "landed_at",
         reason.alias("reason"),
         F.when(reason == "bad_width", F.col("first_width")).cast("int").alias("width"),
     )
@@ -110,8 +129,8 @@ def typed_fields(fields: list[Column]) -> list[Column]:
 class CleanReadings:
     """Result of one cleaning pass.
 
-    ``rows`` carries the ten reading columns plus ``object_key`` and ``line_no`` of the
-    source line; ``verdicts`` has one row per candidate file; ``rejected`` the files that
+    ``rows`` carries the ten reading columns plus ``object_key``, ``line_no`` and
+    ``landed_at`` of the source line; ``verdicts`` has one row per candidate file; ``rejected`` the files that
     gave no readings, with the reason.
     """
 
@@ -130,7 +149,7 @@ class CleanReadings:
 def clean_readings(
     listing: DataFrame,
     lines: DataFrame,
-    prefix: str = DEFAULT_PREFIX,
+    prefix: str | None = DEFAULT_PREFIX,
     max_broadcast_files: int | None = None,
 ) -> CleanReadings:
     """Turn all candidate readings files into typed monthly readings in one plan.
@@ -140,18 +159,19 @@ def clean_readings(
     keys adaptive execution splits.
     """
     verdicts = bounded_broadcast(file_verdicts(listing, lines, prefix), max_broadcast_files)
-    accepted = verdicts.filter(F.col("reason").isNull()).select("object_key", "station_id")
+    accepted = verdicts.filter(F.col("reason").isNull()).select("object_key", "station_id", "landed_at")
     body = text_lines(lines, prefix).join(accepted, "object_key")
     rows = body.select(
         *typed_fields(raw_fields(F.col("text"))),
         "station_id",
         "object_key",
         "line_no",
+        "landed_at",
     )
     return CleanReadings(rows=rows, verdicts=verdicts)
 
 
-def raw_rows(clean: CleanReadings, lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def raw_rows(clean: CleanReadings, lines: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Accepted rows before typing: the nine field texts by position."""
     accepted = clean.verdicts.filter(F.col("reason").isNull()).select("object_key")
     body = text_lines(lines, prefix).join(accepted, "object_key", "left_semi")

@@ -254,3 +254,14 @@ def missing_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def fetched_readings_table(spark: SparkSession, folder: str) -> DataFrame:
     """The readings a full batch run loads: clean rows of the fetched files, conformed."""
     return C.conform_readings(RawZone(spark, folder).fetched_rows().select(*READING_COLUMNS))
+
+
+def fetch_requests(
+    spark: SparkSession,
+    folder: str,
+    base_url: str = "https://data.example.org/monthly",
+    landing_prefix: str = "raw_readings_data",
+) -> DataFrame:
+    from wxetl.operators.landing import fetch_requests as build
+
+    return build(S.station_ids_to_fetch(RawZone(spark, folder).stations), base_url, landing_prefix)
