@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import sys
@@ -40,6 +41,8 @@ def scratch():
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, float) and math.isnan(v):

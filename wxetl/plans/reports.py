@@ -265,3 +265,16 @@ def fetch_requests(
     from wxetl.operators.landing import fetch_requests as build
 
     return build(S.station_ids_to_fetch(RawZone(spark, folder).stations), base_url, landing_prefix)
+
+
+# Delta deliveries
+def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    from wxetl.operators.deliveries import late_delivery_report as report
+
+    return report(RawZone(spark, folder).update_lines)
+
+
+def delivery_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    from wxetl.operators.deliveries import delivery_volume_by_day as report
+
+    return report(RawZone(spark, folder).update_lines)

@@ -238,6 +238,24 @@ CAST_READING_VALUES = (
     " FROM reading_lines)"
 )
 
+DELIVERY_VOLUME_BY_DAY = """
+SELECT strptime(regexp_extract(object_key, '(\d{4}-\d{2}-\d{2})/[^/]*$', 1), '%Y-%m-%d')::DATE AS batch_date,
+       count(DISTINCT object_key) AS n_objects, count(*) AS n_lines,
+       count(DISTINCT split_part(regexp_extract(object_key, '[^/]+$'), '.', 1)) AS n_stations,
+       max(delivered_at) AS last_delivered_at
+FROM update_lines GROUP BY 1
+"""
+
+LATE_DELIVERY_REPORT = """
+SELECT object_key, station_id, batch_date, delivered_at, days_late FROM (
+    SELECT object_key, split_part(regexp_extract(object_key, '[^/]+$'), '.', 1) AS station_id,
+           strptime(regexp_extract(object_key, '(\d{4}-\d{2}-\d{2})/[^/]*$', 1), '%Y-%m-%d')::DATE AS batch_date,
+           max(delivered_at) AS delivered_at,
+           (max(timezone('UTC', delivered_at))::DATE - batch_date)::INT AS days_late
+    FROM update_lines GROUP BY object_key
+) WHERE days_late > 0
+"""
+
 # Report name -> reference SQL.
 REFERENCE_SQL = {
     "clean_readings": CLEAN_READINGS,
@@ -257,4 +275,6 @@ REFERENCE_SQL = {
     "country_region_rollup": COUNTRY_REGION_ROLLUP,
     "missing_month_gaps": MISSING_MONTH_GAPS,
     "cast_reading_values": CAST_READING_VALUES,
+    "delivery_volume_by_day": DELIVERY_VOLUME_BY_DAY,
+    "late_delivery_report": LATE_DELIVERY_REPORT,
 }
