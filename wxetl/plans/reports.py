@@ -278,3 +278,62 @@ def delivery_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
     from wxetl.operators.deliveries import delivery_volume_by_day as report
 
     return report(RawZone(spark, folder).update_lines)
+
+
+# Station neighbourhoods
+def nearest_stations(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    from wxetl.operators import spatial
+
+    return spatial.nearest_stations(S.station_locations(RawZone(spark, folder).stations, False), k)
+
+
+def stations_within_radius(spark: SparkSession, folder: str, radius_km: float = 25.0) -> DataFrame:
+    from wxetl.operators import spatial
+
+    return spatial.stations_within_radius(S.station_locations(RawZone(spark, folder).stations, False), radius_km)
+
+
+def station_clusters(spark: SparkSession, folder: str, radius_km: float = 25.0) -> DataFrame:
+    from wxetl.operators import spatial
+
+    return spatial.station_clusters(S.station_locations(RawZone(spark, folder).stations, False), radius_km)
+
+
+def neighbour_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    from wxetl.operators import spatial
+
+    zone = RawZone(spark, folder)
+    neighbours = spatial.nearest_stations(S.station_locations(zone.stations, False), 3)
+    return spatial.neighbour_gap_fill(zone.deduped, neighbours)
+
+
+# Models
+def tavg_imputation_model(spark: SparkSession, folder: str) -> DataFrame:
+    from wxetl.operators import models
+
+    return models.tavg_imputation(RawZone(spark, folder).deduped)
+
+
+def climate_kmeans(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    from wxetl.operators import models
+
+    return models.climate_kmeans(TS.station_monthly_normals(RawZone(spark, folder).deduped), k)
+
+
+def climate_classification(spark: SparkSession, folder: str) -> DataFrame:
+    from wxetl.operators import models
+
+    zone = RawZone(spark, folder)
+    return models.climate_classification(TS.station_monthly_normals(zone.deduped), zone.locations)
+
+
+def reading_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    from wxetl.operators import models
+
+    return models.reading_anomaly_scores(RawZone(spark, folder).deduped)
+
+
+def next_month_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from wxetl.operators import models
+
+    return models.next_month_forecast(RawZone(spark, folder).deduped)
