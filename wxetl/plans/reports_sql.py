@@ -238,7 +238,7 @@ CAST_READING_VALUES = (
     " FROM reading_lines)"
 )
 
-DELIVERY_VOLUME_BY_DAY = """
+DELIVERY_VOLUME_BY_DAY = r"""
 SELECT strptime(regexp_extract(object_key, '(\d{4}-\d{2}-\d{2})/[^/]*$', 1), '%Y-%m-%d')::DATE AS batch_date,
        count(DISTINCT object_key) AS n_objects, count(*) AS n_lines,
        count(DISTINCT split_part(regexp_extract(object_key, '[^/]+$'), '.', 1)) AS n_stations,
@@ -246,7 +246,7 @@ SELECT strptime(regexp_extract(object_key, '(\d{4}-\d{2}-\d{2})/[^/]*$', 1), '%Y
 FROM update_lines GROUP BY 1
 """
 
-LATE_DELIVERY_REPORT = """
+LATE_DELIVERY_REPORT = r"""
 SELECT object_key, station_id, batch_date, delivered_at, days_late FROM (
     SELECT object_key, split_part(regexp_extract(object_key, '[^/]+$'), '.', 1) AS station_id,
            strptime(regexp_extract(object_key, '(\d{4}-\d{2}-\d{2})/[^/]*$', 1), '%Y-%m-%d')::DATE AS batch_date,
