@@ -256,6 +256,76 @@ SELECT object_key, station_id, batch_date, delivered_at, days_late FROM (
 ) WHERE days_late > 0
 """
 
+def _conformed(prefix: str = "") -> str:
+    """Measures rounded to two decimals, NaN and infinities as null."""
+    cols = []
+    for c in _FIELDS:
+        if c in ("year", "month", "tsun"):
+            cols.append(f"{prefix}{c} AS {c}")
+        else:
+            cols.append(
+                f"CASE WHEN isfinite({prefix}{c}) THEN round({prefix}{c}::DOUBLE, 2)::DECIMAL(18,2) END AS {c}"
+            )
+    return ", ".join(cols) + f", {prefix}station_id AS station_id"
+
+
+# The loaded readings table: clean rows of the covered stations' own files, conformed.
+FETCHED_TABLE_CTE = f""",
+fetched AS (
+    SELECT {_conformed("r.")}
+    FROM clean_rows r
+    WHERE r.object_key = 'raw_readings_data/' || r.station_id || '.csv.gz'
+      AND r.station_id IN (SELECT id FROM stations WHERE id IS NOT NULL)
+),
+delivery_texts AS (
+    SELECT object_key, line_no, delivered_at, regexp_replace(line, '\r$', '') AS text
+    FROM update_lines WHERE trim(regexp_replace(line, '\r$', ''), ' 	
+
+') <> ''
+),
+delivery_ok AS (
+    SELECT object_key FROM delivery_texts GROUP BY 1
+    HAVING arg_min(len(string_split(text, ',')), line_no) = 9
+),
+delivery_rows AS (
+    SELECT {", ".join(_typed(i, n) for i, n in enumerate(_FIELDS))},
+           split_part(regexp_extract(object_key, '[^/]+$'), '.', 1) AS station_id,
+           object_key, line_no, delivered_at
+    FROM (SELECT t.*, string_split(t.text, ',') AS p FROM delivery_texts t
+          WHERE t.object_key IN (SELECT object_key FROM delivery_ok))
+),
+winners AS (
+    SELECT * FROM delivery_rows WHERE year IS NOT NULL AND month IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY station_id, year, month
+                               ORDER BY delivered_at DESC, object_key DESC, line_no DESC) = 1
+),
+refreshed AS (
+    SELECT * FROM fetched f
+    WHERE NOT EXISTS (SELECT 1 FROM winners w
+                      WHERE w.station_id = f.station_id AND w.year = f.year AND w.month = f.month)
+    UNION ALL
+    SELECT {_conformed("w.")} FROM winners w
+)
+"""
+
+LOADED_READINGS = _with(FETCHED_TABLE_CTE + f"SELECT {_conformed()} FROM clean_readings")
+
+READINGS_COUNT = _with(FETCHED_TABLE_CTE + "SELECT count(*) AS n_rows FROM fetched")
+
+FETCHED_READINGS_TABLE = _with(FETCHED_TABLE_CTE + "SELECT * FROM fetched")
+
+INCREMENTAL_REFRESH = _with(FETCHED_TABLE_CTE + "SELECT * FROM refreshed")
+
+LATEST_STATION_READING = _with(
+    FETCHED_TABLE_CTE
+    + """
+SELECT station_id, year, month, tavg, prcp FROM refreshed
+WHERE year IS NOT NULL AND month BETWEEN 1 AND 12
+QUALIFY row_number() OVER (PARTITION BY station_id
+                           ORDER BY year DESC, month DESC, tavg DESC NULLS LAST) = 1
+"""
+)
+
 # Report name -> reference SQL.
 REFERENCE_SQL = {
     "clean_readings": CLEAN_READINGS,
@@ -277,4 +347,5 @@ REFERENCE_SQL = {
     "cast_reading_values": CAST_READING_VALUES,
     "delivery_volume_by_day": DELIVERY_VOLUME_BY_DAY,
     "late_delivery_report": LATE_DELIVERY_REPORT,
+    "fetched_readings_table": FETCHED_READINGS_TABLE,
 }
