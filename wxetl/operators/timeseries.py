@@ -227,3 +227,36 @@ def missing_month_gaps(deduped: DataFrame) -> DataFrame:
         index_month(last).alias("gap_end_month"),
         (last - first + 1).cast("int").alias("n_missing"),
     )
+
+
+def country_annual_anomaly(deduped: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country and year, the mean departure of complete station-years from each
+    station's own 1991-2020 annual mean, with the number of stations averaged."""
+    years = complete_years(deduped)
+    base = (
+        years.filter(F.col("year").between(NORMAL_FIRST_YEAR, NORMAL_LAST_YEAR))
+        .groupBy("station_id")
+        .agg(F.avg("annual_tavg").alias("_normal"), F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 10)
+    )
+    anomalies = years.join(base, "station_id").withColumn("anomaly", F.col("annual_tavg") - F.col("_normal"))
+    joined = anomalies.join(countries.withColumnRenamed("id", "station_id"), "station_id")
+    return joined.groupBy("country", "year").agg(
+        F.count(F.lit(1)).alias("n_stations"), F.avg("anomaly").alias("mean_anomaly")
+    )
+
+
+def station_reporting_latency(deduped: DataFrame) -> DataFrame:
+    """Each station's latest month and how many months it trails the newest month of any
+    station, to spot stations that stopped reporting."""
+    last = deduped.groupBy("station_id").agg(F.max(month_index("year", "month")).alias("_last"))
+    newest = last.agg(F.max("_last")).first()[0]
+    if newest is None:
+        return last.select("station_id", F.lit(None).cast("int").alias("last_year"),
+                           F.lit(None).cast("int").alias("last_month"), F.lit(None).cast("int").alias("months_behind"))
+    return last.select(
+        "station_id",
+        index_year(F.col("_last")).alias("last_year"),
+        index_month(F.col("_last")).alias("last_month"),
+        (F.lit(newest) - F.col("_last")).cast("int").alias("months_behind"),
+    )

@@ -337,3 +337,12 @@ def next_month_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from wxetl.operators import models
 
     return models.next_month_forecast(RawZone(spark, folder).deduped)
+
+
+def country_annual_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    zone = RawZone(spark, folder)
+    return TS.country_annual_anomaly(zone.deduped, zone.countries)
+
+
+def station_reporting_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return TS.station_reporting_latency(RawZone(spark, folder).deduped)

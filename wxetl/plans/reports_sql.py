@@ -349,3 +349,29 @@ REFERENCE_SQL = {
     "late_delivery_report": LATE_DELIVERY_REPORT,
     "fetched_readings_table": FETCHED_READINGS_TABLE,
 }
+
+STATION_REPORTING_LATENCY = _with(
+    """
+SELECT station_id, (last_idx // 12)::INT AS last_year, (last_idx % 12 + 1)::INT AS last_month,
+       ((SELECT max(year * 12 + month - 1) FROM deduped) - last_idx)::INT AS months_behind
+FROM (SELECT station_id, max(year * 12 + month - 1) AS last_idx FROM deduped GROUP BY 1)
+"""
+)
+
+COUNTRY_ANNUAL_ANOMALY = _with(
+    f"""
+, years AS (
+    SELECT station_id, year, avg({_ok('tavg')}::DOUBLE) AS annual_tavg FROM deduped
+    GROUP BY station_id, year HAVING count({_ok('tavg')}) = 12
+), base AS (
+    SELECT station_id, avg(annual_tavg) AS normal FROM years WHERE year BETWEEN 1991 AND 2020
+    GROUP BY station_id HAVING count(*) >= 10
+)
+SELECT c.country, y.year, count(*) AS n_stations, avg(y.annual_tavg - b.normal) AS mean_anomaly
+FROM years y JOIN base b USING (station_id) JOIN countries c ON c.id = y.station_id
+GROUP BY c.country, y.year
+"""
+)
+
+REFERENCE_SQL["station_reporting_latency"] = STATION_REPORTING_LATENCY
+REFERENCE_SQL["country_annual_anomaly"] = COUNTRY_ANNUAL_ANOMALY
