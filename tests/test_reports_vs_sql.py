@@ -1,4 +1,4 @@
-"""Reports compared with their reference SQL, run in DuckDB over the same raw tables."""
+"""Reports compared with their SQL statements, run in DuckDB over the same raw tables."""
 
 import os
 
@@ -7,7 +7,7 @@ import pytest
 
 from tests.conftest import assert_same_rows
 from wxetl.plans import reports
-from wxetl.plans.reports_sql import REFERENCE_SQL
+from wxetl.plans.reports_sql import SQL_BY_REPORT
 
 TABLES = ["station_catalogue", "landed_objects", "reading_lines", "update_lines"]
 FOLDERS = ["sf0.01", "odd"]
@@ -21,9 +21,9 @@ def _duck(folder):
 
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(SQL_BY_REPORT))
 def test_report_matches_sql(spark, data_root, name, folder_name):
     folder = os.path.join(data_root, folder_name)
-    expected = _duck(folder).execute(REFERENCE_SQL[name]).fetchall()
+    expected = _duck(folder).execute(SQL_BY_REPORT[name]).fetchall()
     actual = getattr(reports, name)(spark, folder).collect()
     assert_same_rows(actual, expected)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wxetl.functions.paths import readings_file_name
 from wxetl.operators import readings as R
 from wxetl.operators import stations as S
+from wxetl.session import materialize
 from wxetl.sources import tables
 
 
@@ -26,11 +27,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+_OPEN: dict[tuple[str, str, str], "RawZone"] = {}
+
+
 class RawZone:
     """The catalogue, the readings listing and lines, and the delta deliveries of a folder.
 
-    Derived data sets (clean readings, covered stations, deduplicated readings) are
-    built lazily and shared by the queries run against the same zone.
+    Derived data sets are built lazily. The clean readings and the deduplicated readings
+    are written once under the shared checkpoint folder and read back, so every report
+    on the same zone in a session reads those layers instead of cleaning raw text again.
+    ``RawZone.open`` returns the session's zone of a folder; ``RawZone(...)`` a fresh one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = R.DEFAULT_PREFIX):
@@ -38,6 +44,18 @@ class RawZone:
         self.folder = folder
         self.prefix = prefix
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, prefix: str = R.DEFAULT_PREFIX) -> "RawZone":
+        key = (spark.sparkContext.applicationId, folder, prefix)
+        if key not in _OPEN:
+            _OPEN[key] = cls(spark, folder, prefix)
+        return _OPEN[key]
+
+    @classmethod
+    def forget(cls, spark: SparkSession, folder: str, prefix: str = R.DEFAULT_PREFIX) -> None:
+        """Drop the session's zone of a folder, e.g. after new raw data landed."""
+        _OPEN.pop((spark.sparkContext.applicationId, folder, prefix), None)
+
     @cached_property
     def catalogue(self) -> DataFrame:
         return tables.catalogue(self.spark, self.folder)
@@ -68,7 +86,8 @@ class RawZone:
 
     @cached_property
     def clean(self) -> R.CleanReadings:
-        return R.clean_readings(self.listing, self.lines, self.prefix)
+        result = R.clean_readings(self.listing, self.lines, self.prefix)
+        return R.CleanReadings(rows=materialize(result.rows, "clean-rows"), verdicts=result.verdicts)
 
     @property
     def readings(self) -> DataFrame:
@@ -76,7 +95,7 @@ class RawZone:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return R.dedupe_readings(self.clean.rows)
+        return materialize(R.dedupe_readings(self.clean.rows), "deduped")
 
     def fetched_rows(self) -> DataFrame:
         """Clean rows of the files a fetch of the covered stations brings in.

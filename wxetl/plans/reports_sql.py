@@ -1,4 +1,4 @@
-"""Reference SQL for reports, for DuckDB over the raw tables registered as views
+"""The reports stated in plain SQL, for DuckDB over the raw tables registered as views
 (station_catalogue, landed_objects, reading_lines, update_lines).
 
 Each constant states in plain SQL what the report of the same name returns; the tests
@@ -326,8 +326,8 @@ QUALIFY row_number() OVER (PARTITION BY station_id
 """
 )
 
-# Report name -> reference SQL.
-REFERENCE_SQL = {
+# Report name -> its SQL statement.
+SQL_BY_REPORT = {
     "clean_readings": CLEAN_READINGS,
     "rejected_reading_files": REJECTED_READING_FILES,
     "dedupe_readings": DEDUPE_READINGS,
@@ -373,5 +373,5 @@ GROUP BY c.country, y.year
 """
 )
 
-REFERENCE_SQL["station_reporting_latency"] = STATION_REPORTING_LATENCY
-REFERENCE_SQL["country_annual_anomaly"] = COUNTRY_ANNUAL_ANOMALY
+SQL_BY_REPORT["station_reporting_latency"] = STATION_REPORTING_LATENCY
+SQL_BY_REPORT["country_annual_anomaly"] = COUNTRY_ANNUAL_ANOMALY
