@@ -85,3 +85,31 @@ def test_final_carriage_return_only(spark):
     df = spark.createDataFrame([("a,b\r",), ("a\r\r",), ("a\rb",)], "l string")
     got = [r[0] for r in df.select(strip_final_cr(F.col("l"))).collect()]
     assert got == ["a,b", "a\r", "a\rb"]
+
+
+def _float_rule(text):
+    import numpy as np
+
+    t = text.strip(" \t\n\r\f\v")
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(np.float32(float(t)))
+    low = t.lower()
+    if re.fullmatch(r"[+-]?(nan|inf|infinity)", low):
+        return "nan" if low.endswith("nan") else (-math.inf if low.startswith("-") else math.inf)
+    return None
+
+
+short_numbers = st.from_regex(r"[ ]?[+-]?[0-9]{0,4}(\.[0-9]{0,3})?([eE][+-]?[0-9])?[ ]?", fullmatch=True)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(short_numbers, st.sampled_from(["NaN", "-inf", "Infinity", "1f", "x", ""])), min_size=1, max_size=40))
+def test_strict_float_matches_rule(spark, batch):
+    for r in _rows(spark, batch):
+        want = _float_rule(r["t"])
+        if want == "nan":
+            assert r["f"] is not None and math.isnan(r["f"]), r["t"]
+        elif want is None:
+            assert r["f"] is None, r["t"]
+        else:
+            assert r["f"] == want, r["t"]
