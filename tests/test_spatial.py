@@ -46,3 +46,28 @@ def test_clusters(spark):
     assert got["E"] == got["F"] == ("E", 2)
     assert got["K"] == got["L"] == got["M"] == ("K", 3)
     assert got["O"] == ("O", 1)
+
+
+def test_components_match_union_find(spark):
+    import random
+
+    rng = random.Random(5)
+    nodes = [f"n{i:03d}" for i in range(60)]
+    edges = [(nodes[i], nodes[i + 1]) for i in range(25)]  # a long chain
+    edges += [tuple(sorted(rng.sample(nodes[30:], 2))) for _ in range(20)]
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    want = {n: find(n) for n in nodes}
+    got = spatial.connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "id string"),
+        spark.createDataFrame(edges, "id_a string, id_b string"),
+    )
+    assert {r.id: r.label for r in got.collect()} == want

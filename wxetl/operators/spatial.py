@@ -130,30 +130,36 @@ def nearest_stations(locations: DataFrame, k: int = 3, cell_deg: float | None =
     return result.select("id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance_km")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest node id of each node's connected component, by label propagation.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest node id of each node's connected component.
 
-    Every round each node takes the smallest label among itself and its neighbours; the
-    labels are written out each round, so lineage stays short however many rounds the
-    widest component needs.
+    Each round every node takes the smallest label among itself and its neighbours, then
+    jumps to the label of its label (pointer jumping), which shortens long chains
+    quickly. Rounds continue until no label changes, so the result is exact whatever the
+    shape of the graph; labels are written out each round to keep lineage short.
     """
     links = edges.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-    links = materialize(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), "cc-edges")
+    links = materialize(
+        links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), "cc-edges"
+    )
     labels = materialize(nodes.select("id", F.col("id").alias("label")), "cc-labels")
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("label").alias("offer")
         )
         best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
+        step = labels.join(best, "id", "left").select(
+            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
         )
-        updated = materialize(updated, "cc-labels")
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        parent = step.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
+        jumped = step.join(parent, "label", "left").select(
+            "id", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old"
+        )
+        jumped = materialize(jumped, "cc-labels")
+        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def station_clusters(locations: DataFrame, radius_km: float = 25.0) -> DataFrame:
