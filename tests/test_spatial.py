@@ -31,9 +31,9 @@ def test_pairs_within_radius(spark):
 
 
 def test_nearest_stations(spark):
-    for k in (1, 3, 20):
+    for k, dense in ((1, 4096), (3, 4096), (20, 4096), (3, 2)):
         got = {}
-        for r in spatial.nearest_stations(_locs(spark), k).collect():
+        for r in spatial.nearest_stations(_locs(spark), k, max_per_cell=dense).collect():
             got.setdefault(r.id, []).append((r.rank, r.neighbour_id))
         for a in POINTS:
             order = sorted((_hav(a, b), b[0]) for b in POINTS if b[0] != a[0])[:k]

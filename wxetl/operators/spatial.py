@@ -76,7 +76,22 @@ def stations_within_radius(locations: DataFrame, radius_km: float = 25.0) -> Dat
     )
 
 
-def nearest_stations(locations: DataFrame, k: int = 3, cell_deg: float | None = None) -> DataFrame:
+def _split_dense_cells(pts: DataFrame, cell_deg: float, max_per_cell: int = 4096) -> float:
+    """Halve the cell size while some cell holds more than ``max_per_cell`` stations, so a
+    dense cluster does not make every one of its stations compare with all the others.
+    Sparse regions then need a few more doubling rounds, which are cheap."""
+    while cell_deg > 1e-4:
+        row, col = _cells(F.col("latitude"), F.col("longitude"), cell_deg)
+        densest = pts.groupBy(row.alias("r"), col.alias("c")).count().agg(F.max("count")).first()[0]
+        if densest is None or densest <= max_per_cell:
+            break
+        cell_deg /= 2
+    return cell_deg
+
+
+def nearest_stations(
+    locations: DataFrame, k: int = 3, cell_deg: float | None = None, max_per_cell: int = 4096
+) -> DataFrame:
     """Each station's k nearest other stations; ties by neighbour id.
 
     The search starts one cell wide and doubles its reach for the stations that have not
@@ -89,6 +104,7 @@ def nearest_stations(locations: DataFrame, k: int = 3, cell_deg: float | None =
     if cell_deg is None:
         even = math.degrees(math.sqrt(4 * math.pi * max(k, 1) / max(total, 1)))
         cell_deg = min(max(even, 0.05), 10.0)
+        cell_deg = _split_dense_cells(pts, cell_deg, max_per_cell)
     row, col = _cells(F.col("latitude"), F.col("longitude"), cell_deg)
     homes = pts.select(
         F.col("id").alias("neighbour_id"),
