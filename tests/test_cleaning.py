@@ -119,3 +119,37 @@ def test_dedupe_keeps_latest_line_of_latest_object(spark):
     rows = rows.withColumn("tsun", F.lit(None).cast("int"))
     got = {(r["year"], r["month"]): r["tavg"] for r in R.dedupe_readings(rows).collect()}
     assert got == {(2020, 1): 3.0, (2020, 2): 4.0}
+
+
+def test_dedupe_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        rows.append(
+            (
+                rng.choice([2019, 2020, None]),
+                rng.choice([1, 2, 12, 13, None]),
+                rng.choice([1.0, 2.0, float("nan"), None]),
+                rng.choice(["S1", "S2"]),
+                rng.choice(["raw/S.csv.gz", "raw/S.v2.csv.gz"]),
+                i,
+            )
+        )
+    df = spark.createDataFrame(rows, "year int, month int, tavg float, station_id string, object_key string, line_no long")
+    for c in ("tmin", "tmax", "prcp", "wspd", "pres"):
+        df = df.withColumn(c, F.lit(None).cast("float"))
+    df = df.withColumn("tsun", F.lit(None).cast("int"))
+    want = {}
+    for y, m, t, s, o, n in rows:
+        if y is None or m is None or not 1 <= m <= 12:
+            continue
+        best = want.get((s, y, m))
+        if best is None or (o, n) > best[0]:
+            want[(s, y, m)] = ((o, n), t)
+    got = {(r.station_id, r.year, r.month): r.tavg for r in R.dedupe_readings(df).collect()}
+    assert set(got) == set(want)
+    for key, (_, t) in want.items():
+        g = got[key]
+        assert (g is None and t is None) or (t != t and g != g) or g == t
