@@ -89,12 +89,16 @@ def file_verdicts(listing: DataFrame, lines: DataFrame, prefix: str | None = DEF
     The first line of each object is found by a partial aggregation, so a very large
     object costs one combined row per task, not one task holding all its lines.
     """
-    candidates = candidate_objects(listing, prefix)
-    first = (
-        text_lines(lines, prefix)
-        .groupBy("object_key")
-        .agg(F.min_by(F.size(F.split("text", ",", -1)), F.col("line_no")).alias("first_width"))
+    widths = text_lines(lines, prefix).select(
+        "object_key", "line_no", F.size(F.split("text", ",", -1)).alias("width")
     )
+    return verdicts_from_widths(listing, widths, prefix)
+
+
+def verdicts_from_widths(listing: DataFrame, widths: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
+    """File verdicts from the field count of every non-blank line (object_key, line_no, width)."""
+    candidates = candidate_objects(listing, prefix)
+    first = widths.groupBy("object_key").agg(F.min_by(F.col("width"), F.col("line_no")).alias("first_width"))
     reason = (
         F.when(~F.col("is_gzip"), F.lit("not_gzip"))
         .when(F.col("first_width").isNull(), F.lit("no_lines"))
@@ -171,6 +175,32 @@ def clean_readings(
     return CleanReadings(rows=rows, verdicts=verdicts)
 
 
+def typed_lines(lines: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
+    """Every non-blank line of every candidate object, typed, with its field count.
+
+    Writing this once lets the file verdicts and the accepted rows both come from one
+    parse of the raw text.
+    """
+    return text_lines(lines, prefix).select(
+        "object_key",
+        "line_no",
+        F.size(F.split("text", ",", -1)).alias("width"),
+        *typed_fields(raw_fields(F.col("text"))),
+    )
+
+
+def clean_typed_lines(
+    listing: DataFrame, typed: DataFrame, prefix: str | None = DEFAULT_PREFIX, max_broadcast_files: int | None = None
+) -> CleanReadings:
+    """Clean readings from already typed lines (see ``typed_lines``)."""
+    verdicts = bounded_broadcast(verdicts_from_widths(listing, typed, prefix), max_broadcast_files)
+    accepted = verdicts.filter(F.col("reason").isNull()).select("object_key", "station_id", "landed_at")
+    rows = typed.join(accepted, "object_key").select(
+        *READING_FIELDS, "station_id", "object_key", "line_no", "landed_at"
+    )
+    return CleanReadings(rows=rows, verdicts=verdicts)
+
+
 def raw_rows(clean: CleanReadings, lines: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Accepted rows before typing: the nine field texts by position."""
     accepted = clean.verdicts.filter(F.col("reason").isNull()).select("object_key")

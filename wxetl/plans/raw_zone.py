@@ -86,8 +86,10 @@ class RawZone:
 
     @cached_property
     def clean(self) -> R.CleanReadings:
-        result = R.clean_readings(self.listing, self.lines, self.prefix)
-        return R.CleanReadings(rows=materialize(result.rows, "clean-rows"), verdicts=result.verdicts)
+        """Raw text is parsed once: all candidate lines are typed and written, the file
+        verdicts come from that table, and the accepted rows are a broadcast join on it."""
+        typed = materialize(R.typed_lines(self.lines, self.prefix), "typed-lines")
+        return R.clean_typed_lines(self.listing, typed, self.prefix)
 
     @property
     def readings(self) -> DataFrame:
