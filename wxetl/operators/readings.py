@@ -28,7 +28,7 @@ from wxetl.functions.casts import (
 )
 from wxetl.functions.paths import basename, directly_under, file_stem, is_gzip_candidate
 from wxetl.schemas import INT_FIELDS, READING_COLUMNS, READING_FIELDS, READING_WIDTH
-from wxetl.session import bounded_broadcast
+from wxetl.session import bounded_broadcast, materialize
 
 DEFAULT_PREFIX = "raw_readings_data"
 
@@ -201,6 +201,19 @@ def clean_typed_lines(
     return CleanReadings(rows=rows, verdicts=verdicts)
 
 
+def clean_readings_parsed_once(
+    listing: DataFrame, lines: DataFrame, prefix: str | None = DEFAULT_PREFIX, max_broadcast_files: int | None = None
+) -> CleanReadings:
+    """Like ``clean_readings``, but the raw text is read and parsed only once.
+
+    All candidate lines are typed and written under the shared checkpoint folder; the
+    file verdicts and the accepted rows both come from that table. This pays when the
+    raw text is expensive to read, such as gzip files that would be decompressed twice.
+    """
+    typed = materialize(typed_lines(lines, prefix), "typed-lines")
+    return clean_typed_lines(listing, typed, prefix, max_broadcast_files)
+
+
 def raw_rows(clean: CleanReadings, lines: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Accepted rows before typing: the nine field texts by position."""
     accepted = clean.verdicts.filter(F.col("reason").isNull()).select("object_key")

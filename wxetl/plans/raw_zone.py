@@ -88,8 +88,7 @@ class RawZone:
     def clean(self) -> R.CleanReadings:
         """Raw text is parsed once: all candidate lines are typed and written, the file
         verdicts come from that table, and the accepted rows are a broadcast join on it."""
-        typed = materialize(R.typed_lines(self.lines, self.prefix), "typed-lines")
-        return R.clean_typed_lines(self.listing, typed, self.prefix)
+        return R.clean_readings_parsed_once(self.listing, self.lines, self.prefix)
 
     @property
     def readings(self) -> DataFrame:
