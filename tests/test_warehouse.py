@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from wxetl.operators import quality
 from wxetl.plans import load
