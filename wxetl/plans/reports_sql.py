@@ -375,3 +375,131 @@ GROUP BY c.country, y.year
 
 SQL_BY_REPORT["station_reporting_latency"] = STATION_REPORTING_LATENCY
 SQL_BY_REPORT["country_annual_anomaly"] = COUNTRY_ANNUAL_ANOMALY
+
+STATION_RECORDS = _with(
+    f"""
+SELECT station_id, month,
+       max({_ok('tmax')}) AS record_high,
+       arg_max(year, ({_ok('tmax')}, -year)) FILTER (WHERE {_ok('tmax')} IS NOT NULL) AS high_year,
+       min({_ok('tmin')}) AS record_low,
+       arg_max(year, (-{_ok('tmin')}, -year)) FILTER (WHERE {_ok('tmin')} IS NOT NULL) AS low_year
+FROM deduped GROUP BY station_id, month
+HAVING max({_ok('tmax')}) IS NOT NULL OR min({_ok('tmin')}) IS NOT NULL
+"""
+)
+
+RUNNING_RECORD_HIGHS = _with(
+    f"""
+SELECT station_id, year, month, tmax, previous_record FROM (
+    SELECT station_id, year, month, tmax,
+           max(tmax) OVER (PARTITION BY station_id ORDER BY year, month
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_record
+    FROM deduped WHERE {_ok('tmax')} IS NOT NULL
+) WHERE previous_record IS NULL OR tmax > previous_record
+"""
+)
+
+ROLLING_12M_PRECIPITATION = _with(
+    f"""
+SELECT station_id, year, month,
+       sum({_ok('prcp')}::DOUBLE) OVER w AS prcp_12m,
+       count({_ok('prcp')}) OVER w::INT AS months_with_prcp
+FROM deduped
+WINDOW w AS (PARTITION BY station_id ORDER BY year * 12 + month RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+)
+
+YEAR_OVER_YEAR_CHANGE = _with(
+    f"""
+, years AS (
+    SELECT station_id, year, avg({_ok('tavg')}::DOUBLE) AS annual_tavg FROM deduped
+    GROUP BY station_id, year HAVING count({_ok('tavg')}) = 12
+)
+SELECT a.station_id, a.year, a.annual_tavg, a.annual_tavg - b.annual_tavg AS change
+FROM years a LEFT JOIN years b ON a.station_id = b.station_id AND b.year = a.year - 1
+"""
+)
+
+LONGEST_COMPLETE_RUN = _with(
+    """
+, runs AS (
+    SELECT station_id, min(idx) AS first, max(idx) AS last, count(*) AS n FROM (
+        SELECT station_id, year * 12 + month - 1 AS idx,
+               year * 12 + month - 1 - row_number() OVER (PARTITION BY station_id ORDER BY year, month) AS island
+        FROM deduped)
+    GROUP BY station_id, island
+)
+SELECT station_id, (first // 12)::INT AS start_year, (first % 12 + 1)::INT AS start_month,
+       (last // 12)::INT AS end_year, (last % 12 + 1)::INT AS end_month, n::INT AS n_months
+FROM runs QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY n DESC, first) = 1
+"""
+)
+
+DRY_SPELL_RUNS = _with(
+    f"""
+, runs AS (
+    SELECT station_id, min(idx) AS first, max(idx) AS last, count(*) AS n, sum(p) AS total_prcp FROM (
+        SELECT station_id, year * 12 + month - 1 AS idx, prcp::DOUBLE AS p,
+               year * 12 + month - 1 - row_number() OVER (PARTITION BY station_id ORDER BY year, month) AS island
+        FROM deduped WHERE {_ok('prcp')} IS NOT NULL AND prcp < 10.0)
+    GROUP BY station_id, island
+)
+SELECT station_id, (first // 12)::INT AS start_year, (first % 12 + 1)::INT AS start_month,
+       (last // 12)::INT AS end_year, (last % 12 + 1)::INT AS end_month, n::INT AS n_months, total_prcp
+FROM runs WHERE n >= 3
+"""
+)
+
+DUPLICATE_READING_KEYS = _with(
+    """
+SELECT station_id, year, month, count(*) AS n_rows,
+       count(DISTINCT (tavg, tmin, tmax, prcp, wspd, pres, tsun)) AS n_versions,
+       count(DISTINCT object_key) AS n_objects
+FROM clean_rows WHERE year IS NOT NULL AND month IS NOT NULL
+GROUP BY station_id, year, month HAVING count(*) > 1
+"""
+)
+
+QUARANTINE_BAD_READINGS = _with(
+    f"""
+SELECT year, month, tavg, tmin, tmax, prcp, wspd, pres, tsun, station_id, object_key, line_no,
+       CASE WHEN year IS NULL THEN 'no_year'
+            WHEN month IS NULL OR month NOT BETWEEN 1 AND 12 THEN 'bad_month'
+            ELSE 'tmin_above_tmax' END AS reason
+FROM clean_rows
+WHERE year IS NULL OR month IS NULL OR month NOT BETWEEN 1 AND 12
+   OR ({_ok('tmin')} IS NOT NULL AND {_ok('tmax')} IS NOT NULL AND tmin > tmax)
+"""
+)
+
+STATION_COVERAGE = _with(
+    """
+, span AS (
+    SELECT station_id, min(year * 12 + month - 1) AS first, max(year * 12 + month - 1) AS last,
+           count(*) AS n_months
+    FROM deduped GROUP BY station_id
+), inv AS (
+    SELECT id, min(inventory.monthly.start) AS inv_start, max(inventory.monthly."end") AS inv_end
+    FROM station_catalogue WHERE id IS NOT NULL GROUP BY id
+)
+SELECT s.station_id, (first // 12)::INT AS first_year, (first % 12 + 1)::INT AS first_month,
+       (last // 12)::INT AS last_year, (last % 12 + 1)::INT AS last_month, n_months, inv_start, inv_end,
+       CASE WHEN inv_start IS NOT NULL AND inv_end IS NOT NULL
+            THEN first // 12 >= inv_start AND last // 12 <= inv_end END AS within_inventory
+FROM span s LEFT JOIN inv ON inv.id = s.station_id
+"""
+)
+
+SQL_BY_REPORT.update(
+    {
+        "station_records": STATION_RECORDS,
+        "running_record_highs": RUNNING_RECORD_HIGHS,
+        "rolling_12m_precipitation": ROLLING_12M_PRECIPITATION,
+        "year_over_year_change": YEAR_OVER_YEAR_CHANGE,
+        "longest_complete_run": LONGEST_COMPLETE_RUN,
+        "dry_spell_runs": DRY_SPELL_RUNS,
+        "duplicate_reading_keys": DUPLICATE_READING_KEYS,
+        "station_coverage": STATION_COVERAGE,
+        "quarantine_bad_readings": QUARANTINE_BAD_READINGS,
+    }
+)
