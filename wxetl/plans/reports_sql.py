@@ -503,3 +503,215 @@ SQL_BY_REPORT.update(
         "quarantine_bad_readings": QUARANTINE_BAD_READINGS,
     }
 )
+
+# Station locations: one valid location per id; ids with several are left out.
+_LOCATIONS = """
+, locations AS (
+    SELECT id, any_value(latitude) AS latitude, any_value(longitude) AS longitude,
+           any_value(elevation) AS elevation
+    FROM (SELECT DISTINCT id, latitude, longitude, elevation FROM stations
+          WHERE id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+    GROUP BY id HAVING count(*) = 1
+)
+"""
+
+HEMISPHERE_SEASON_SUMMARY = _with(
+    _LOCATIONS
+    + f"""
+SELECT CASE WHEN l.latitude >= 0 THEN 'north' ELSE 'south' END AS hemisphere,
+       (CASE WHEN d.month = 12 THEN d.year + 1 ELSE d.year END)::INT AS season_year,
+       CASE WHEN l.latitude >= 0 THEN ['winter', 'spring', 'summer', 'autumn'][(d.month % 12) // 3 + 1]
+            ELSE ['summer', 'autumn', 'winter', 'spring'][(d.month % 12) // 3 + 1] END AS season,
+       count(*) AS n_rows, avg({_ok('d.tavg')}::DOUBLE) AS avg_tavg, avg({_ok('d.prcp')}::DOUBLE) AS avg_prcp
+FROM deduped d JOIN locations l ON d.station_id = l.id
+GROUP BY 1, 2, 3
+"""
+)
+
+LATITUDE_BAND_SUMMARY = _with(
+    _LOCATIONS
+    + f"""
+SELECT least(floor(l.latitude / 10) * 10, 80)::INT AS band_start, (floor(d.year / 10) * 10)::INT AS decade,
+       count(DISTINCT d.station_id) AS n_stations, count({_ok('d.tavg')}) AS n_values,
+       avg({_ok('d.tavg')}::DOUBLE) AS avg_tavg
+FROM deduped d JOIN locations l ON d.station_id = l.id
+GROUP BY 1, 2 HAVING count({_ok('d.tavg')}) > 0
+"""
+)
+
+ELEVATION_BAND_SUMMARY = _with(
+    _LOCATIONS
+    + f"""
+SELECT (floor(l.elevation / 500) * 500)::BIGINT AS band_start, count(DISTINCT d.station_id) AS n_stations,
+       count({_ok('d.tavg')}) AS n_values, avg({_ok('d.tavg')}::DOUBLE) AS avg_tavg
+FROM deduped d JOIN locations l ON d.station_id = l.id
+WHERE l.elevation IS NOT NULL
+GROUP BY 1 HAVING count({_ok('d.tavg')}) > 0
+"""
+)
+
+GRID_CELL_CLIMATE = _with(
+    _LOCATIONS
+    + f"""
+SELECT floor(l.latitude)::INT AS cell_lat, floor(l.longitude)::INT AS cell_lon, d.year,
+       count(DISTINCT d.station_id) AS n_stations, avg({_ok('d.tavg')}::DOUBLE) AS avg_tavg,
+       avg({_ok('d.prcp')}::DOUBLE) AS avg_prcp
+FROM deduped d JOIN locations l ON d.station_id = l.id
+GROUP BY 1, 2, 3
+"""
+)
+
+ELEVATION_TEMPERATURE_CORRELATION = _with(
+    _LOCATIONS
+    + f"""
+, means AS (
+    SELECT station_id, avg({_ok('tavg')}::DOUBLE) AS station_mean FROM deduped
+    WHERE year BETWEEN 1991 AND 2020 GROUP BY 1 HAVING count({_ok('tavg')}) > 0
+)
+SELECT c.country, count(*) AS n_stations,
+       CASE WHEN stddev_pop(l.elevation::DOUBLE) > 0 AND stddev_pop(m.station_mean) > 0
+            THEN corr(l.elevation::DOUBLE, m.station_mean) END AS corr
+FROM means m JOIN locations l ON l.id = m.station_id JOIN countries c ON c.id = m.station_id
+WHERE l.elevation IS NOT NULL
+GROUP BY c.country HAVING count(*) >= 3
+"""
+)
+
+MONTHLY_COUNTRY_TIMESERIES = _with(
+    f"""
+SELECT c.country, d.year, d.month, count(DISTINCT d.station_id) AS n_stations,
+       avg({_ok('d.tavg')}::DOUBLE) AS avg_tavg, avg({_ok('d.prcp')}::DOUBLE) AS avg_prcp,
+       max({_ok('d.tmax')}) AS max_tmax, min({_ok('d.tmin')}) AS min_tmin
+FROM deduped d JOIN countries c ON d.station_id = c.id
+GROUP BY 1, 2, 3
+"""
+)
+
+COUNTRY_YEAR_PIVOT = _with(
+    f"""
+SELECT c.country, d.year, {", ".join(f"avg({_ok('d.tavg')}::DOUBLE) FILTER (WHERE d.month = {m}) AS m{m:02d}" for m in range(1, 13))}
+FROM deduped d JOIN countries c ON d.station_id = c.id
+GROUP BY 1, 2 HAVING count({_ok('d.tavg')}) > 0
+"""
+)
+
+_NORMALS = f"""
+, normals AS (
+    SELECT station_id, month, count({_ok('tavg')}) AS n_years, avg({_ok('tavg')}::DOUBLE) AS normal_tavg,
+           CASE WHEN count({_ok('tavg')}) >= 2 THEN stddev_samp({_ok('tavg')}::DOUBLE) END AS sd_tavg
+    FROM deduped WHERE year BETWEEN 1991 AND 2020 GROUP BY 1, 2 HAVING count({_ok('tavg')}) >= 1
+), anomalies AS (
+    SELECT d.station_id, d.year, d.month, d.tavg, n.normal_tavg, d.tavg::DOUBLE - n.normal_tavg AS anomaly
+    FROM deduped d JOIN normals n USING (station_id, month)
+    WHERE {_ok('d.tavg')} IS NOT NULL AND n.n_years >= 10
+)
+"""
+
+MONTHLY_ANOMALIES = _with(_NORMALS + "SELECT * FROM anomalies")
+
+EXTREME_ANOMALY_MONTHS = _with(
+    _NORMALS
+    + """
+SELECT a.station_id, a.year, a.month, a.anomaly, a.anomaly / n.sd_tavg AS z,
+       CASE WHEN a.anomaly > 0 THEN 'warm' ELSE 'cold' END AS direction
+FROM anomalies a JOIN normals n USING (station_id, month)
+WHERE n.sd_tavg > 0 AND abs(a.anomaly) > 2 * n.sd_tavg
+"""
+)
+
+STATION_WARMING_TREND = _with(
+    f"""
+, years AS (
+    SELECT station_id, year, avg({_ok('tavg')}::DOUBLE) AS annual_tavg FROM deduped
+    GROUP BY station_id, year HAVING count({_ok('tavg')}) = 12
+)
+SELECT station_id, count(*)::INT AS n_years, 10 * regr_slope(annual_tavg, year) AS slope_per_decade,
+       avg(annual_tavg) + regr_slope(annual_tavg, year) * (2000 - avg(year)) AS intercept,
+       min(year) AS first_year, max(year) AS last_year
+FROM years GROUP BY station_id HAVING count(*) >= 20
+"""
+)
+
+READINGS_OUTSIDE_INVENTORY = _with(
+    """
+, spans AS (
+    SELECT id, inventory.monthly.start AS s, inventory.monthly."end" AS e FROM station_catalogue
+    WHERE id IS NOT NULL AND inventory.monthly.start IS NOT NULL AND inventory.monthly."end" IS NOT NULL
+)
+SELECT d.station_id, d.year, d.month FROM deduped d
+WHERE d.station_id IN (SELECT id FROM spans)
+  AND NOT EXISTS (SELECT 1 FROM spans p WHERE p.id = d.station_id AND d.year BETWEEN p.s AND p.e)
+"""
+)
+
+CATALOGUE_ID_CONFLICTS = """
+SELECT id, count(*) AS n_records, count(DISTINCT c) AS n_versions,
+       count(*) FILTER (WHERE inventory.daily.start IS NOT NULL AND inventory.daily."end" IS NOT NULL)
+           AS passing_records
+FROM (SELECT *, (id, name, country, region, identifiers, location, timezone, inventory) AS c
+      FROM station_catalogue)
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+STATION_DENSITY_BY_COUNTRY = _with(
+    """
+, recs AS (
+    SELECT id, country,
+           inventory.daily.start IS NOT NULL AND inventory.daily."end" IS NOT NULL AS covered
+    FROM station_catalogue
+)
+SELECT country, count(DISTINCT id) AS n_ids, count(DISTINCT id) FILTER (WHERE covered) AS n_covered,
+       count(DISTINCT id) FILTER (WHERE covered AND id IN (SELECT station_id FROM clean_readings))
+           AS n_with_readings
+FROM recs GROUP BY country
+"""
+)
+
+STATIONS_WITHIN_RADIUS = _with(
+    _LOCATIONS
+    + """
+, pts AS (SELECT id, latitude, longitude FROM (
+    SELECT DISTINCT id, latitude, longitude FROM stations
+    WHERE id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+    QUALIFY count(*) OVER (PARTITION BY id) = 1)
+SELECT * FROM (
+    SELECT a.id AS id_a, b.id AS id_b,
+           2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+               pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))) AS distance_km
+    FROM pts a JOIN pts b ON a.id < b.id)
+WHERE distance_km <= 25.0
+"""
+)
+
+LIST_RAW_FILES = r"""
+SELECT object_key, regexp_extract(object_key, '[^/]+$') AS file_name,
+       split_part(regexp_extract(object_key, '[^/]+$'), '.', 1) AS station_id, landed_at,
+       regexp_extract(object_key, '[^/]+$') LIKE '%.gz'
+         AND NOT starts_with(regexp_extract(object_key, '[^/]+$'), '_')
+         AND NOT starts_with(regexp_extract(object_key, '[^/]+$'), '.') AS is_candidate
+FROM landed_objects
+WHERE starts_with(object_key, 'raw_readings_data/') AND strpos(substr(object_key, 19), '/') = 0
+  AND length(object_key) > 18
+"""
+
+SQL_BY_REPORT.update(
+    {
+        "hemisphere_season_summary": HEMISPHERE_SEASON_SUMMARY,
+        "latitude_band_summary": LATITUDE_BAND_SUMMARY,
+        "elevation_band_summary": ELEVATION_BAND_SUMMARY,
+        "grid_cell_climate": GRID_CELL_CLIMATE,
+        "elevation_temperature_correlation": ELEVATION_TEMPERATURE_CORRELATION,
+        "monthly_country_timeseries": MONTHLY_COUNTRY_TIMESERIES,
+        "country_year_pivot": COUNTRY_YEAR_PIVOT,
+        "monthly_anomalies": MONTHLY_ANOMALIES,
+        "extreme_anomaly_months": EXTREME_ANOMALY_MONTHS,
+        "station_warming_trend": STATION_WARMING_TREND,
+        "readings_outside_inventory": READINGS_OUTSIDE_INVENTORY,
+        "catalogue_id_conflicts": CATALOGUE_ID_CONFLICTS,
+        "station_density_by_country": STATION_DENSITY_BY_COUNTRY,
+        "stations_within_radius": STATIONS_WITHIN_RADIUS,
+        "list_raw_files": LIST_RAW_FILES,
+    }
+)
