@@ -715,3 +715,100 @@ SQL_BY_REPORT.update(
         "list_raw_files": LIST_RAW_FILES,
     }
 )
+
+_PROFILE_FIELDS = [
+    ("id", "id", True),
+    ("english_name", "name.en", True),
+    ("country", "country", True),
+    ("region", "region", True),
+    ("latitude", "location.latitude", False),
+    ("longitude", "location.longitude", False),
+    ("elevation", "location.elevation", False),
+    ("timezone", "timezone", True),
+    ("start", "inventory.daily.start", True),
+    ("end", 'inventory.daily."end"', True),
+]
+
+CATALOGUE_FIELD_PROFILE = " UNION ALL ".join(
+    f"SELECT '{name}' AS field, count(*) AS n_records, count(*) FILTER (WHERE {path} IS NULL) AS n_null, "
+    + (f"count(*) FILTER (WHERE trim({path}, ' \t\n\r\f\v') = '')" if text else "0::BIGINT")
+    + f" AS n_empty, count(DISTINCT {path}) AS n_distinct FROM station_catalogue"
+    for name, path, text in _PROFILE_FIELDS
+)
+
+READINGS_COLUMN_PROFILE = _with(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+        f"count(*) FILTER (WHERE isnan({c}::DOUBLE)) AS n_nan, min({_ok(f'{c}::DOUBLE')}) AS min_value, "
+        f"max({_ok(f'{c}::DOUBLE')}) AS max_value, avg({_ok(f'{c}::DOUBLE')}) AS mean_value FROM clean_readings"
+        for c in ["tavg", "tmin", "tmax", "prcp", "wspd", "pres", "tsun"]
+    )
+)
+
+
+def _failed(i: int, name: str) -> str:
+    t = _T.format(x=f"p[{i + 1}]")
+    rule = _INT if name in ("year", "month", "tsun") else _FLOAT
+    return f"({rule.format(t=t)}) IS NULL"
+
+
+CAST_FAILURE_AUDIT = _with(
+    """
+, raw AS (
+    SELECT string_split(t.text, ',') AS p FROM texts t JOIN verdicts v USING (object_key) WHERE v.reason IS NULL
+)
+"""
+    + " UNION ALL ".join(
+        f"SELECT '{n}' AS column_name, count(*) FILTER (WHERE {_T.format(x=f'p[{i + 1}]')} <> '') AS n_text, "
+        f"count(*) FILTER (WHERE {_T.format(x=f'p[{i + 1}]')} <> '' AND {_failed(i, n)}) AS n_failed, "
+        f"CASE WHEN count(*) FILTER (WHERE {_T.format(x=f'p[{i + 1}]')} <> '') > 0 THEN "
+        f"(count(*) FILTER (WHERE {_T.format(x=f'p[{i + 1}]')} <> '' AND {_failed(i, n)}))::DOUBLE / "
+        f"count(*) FILTER (WHERE {_T.format(x=f'p[{i + 1}]')} <> '') END AS failure_rate FROM raw"
+        for i, n in enumerate(_FIELDS)
+    )
+)
+
+_STATION_COLS = ["english_name", "country", "region", "latitude", "longitude", "elevation", "timezone", "start", '"end"']
+
+STATION_DIMENSION_CURRENT = _with(
+    "SELECT id, "
+    + ", ".join(
+        f"CASE WHEN count({c}) = count(*) AND min({c}) = max({c}) THEN min({c}) END AS {c}" for c in _STATION_COLS
+    )
+    + ", count(DISTINCT (english_name, country, region, latitude, longitude, elevation, timezone, start, \"end\"))"
+    " AS n_versions FROM stations WHERE id IS NOT NULL GROUP BY id"
+)
+
+STAR_JOIN = _with(
+    "SELECT r.*, " + ", ".join(f"s.{c}" for c in _STATION_COLS)
+    + " FROM clean_readings r JOIN stations s ON r.station_id = s.id"
+)
+
+NEAREST_STATIONS = _with(
+    """
+, pts AS (SELECT id, latitude, longitude FROM (
+    SELECT DISTINCT id, latitude, longitude FROM stations
+    WHERE id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+    QUALIFY count(*) OVER (PARTITION BY id) = 1)
+SELECT id, rank::INT AS rank, neighbour_id, distance_km FROM (
+    SELECT a.id, b.id AS neighbour_id,
+           2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+               pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))) AS distance_km,
+           row_number() OVER (PARTITION BY a.id ORDER BY distance_km, b.id) AS rank
+    FROM pts a JOIN pts b ON a.id <> b.id)
+WHERE rank <= 3
+"""
+)
+
+SQL_BY_REPORT.update(
+    {
+        "catalogue_field_profile": CATALOGUE_FIELD_PROFILE,
+        "readings_column_profile": READINGS_COLUMN_PROFILE,
+        "cast_failure_audit": CAST_FAILURE_AUDIT,
+        "station_dimension_current": STATION_DIMENSION_CURRENT,
+        "star_join": STAR_JOIN,
+        "nearest_stations": NEAREST_STATIONS,
+    }
+)
