@@ -812,3 +812,51 @@ SQL_BY_REPORT.update(
         "nearest_stations": NEAREST_STATIONS,
     }
 )
+
+FETCH_REQUESTS = _with(
+    """
+SELECT id, 'https://data.example.org/monthly/' || id || '.csv.gz' AS url,
+       'raw_readings_data/' || id || '.csv.gz' AS target_key, id || '.csv.gz' AS file_name
+FROM (SELECT DISTINCT id FROM stations WHERE id IS NOT NULL)
+"""
+)
+
+QUALITY_REPORT = _with(
+    """
+SELECT 'staging_readings' AS table_name, 'min_rows' AS check_name, count(*) AS observed, 1::BIGINT AS threshold,
+       count(*) >= 1 AS passed FROM clean_readings
+UNION ALL
+SELECT 'staging_station', 'min_rows', count(*), 1, count(*) >= 1 FROM stations
+UNION ALL
+SELECT 'staging_station', 'key_not_null', count(*) FILTER (WHERE id IS NULL), 0,
+       count(*) FILTER (WHERE id IS NULL) <= 0 FROM stations
+"""
+)
+
+STREAM_STATION_LATEST = _with(
+    FETCHED_TABLE_CTE
+    + """
+SELECT station_id, year, month, tavg, prcp, delivered_at FROM delivery_rows
+WHERE year IS NOT NULL AND month BETWEEN 1 AND 12
+QUALIFY row_number() OVER (PARTITION BY station_id
+                           ORDER BY year DESC, month DESC, delivered_at DESC, object_key DESC, line_no DESC) = 1
+"""
+)
+
+NEIGHBOUR_GAP_FILL = _with(
+    NEAREST_STATIONS.replace("WITH " + CLEAN_ROWS_CTE, "").replace(
+        "SELECT id, rank::INT AS rank, neighbour_id, distance_km FROM (", ", knn AS (SELECT id, rank, neighbour_id, distance_km FROM ("
+    ).rstrip()
+    + f""")
+SELECT t.station_id, t.year, t.month,
+       arg_min(v.tavg, k.rank) AS tavg_filled, arg_min(k.neighbour_id, k.rank) AS source_id,
+       arg_min(k.distance_km, k.rank) AS distance_km
+FROM deduped t
+JOIN knn k ON k.id = t.station_id AND k.distance_km <= 100.0
+JOIN deduped v ON v.station_id = k.neighbour_id AND v.year = t.year AND v.month = t.month
+WHERE {_ok('t.tavg')} IS NULL AND {_ok('v.tavg')} IS NOT NULL
+GROUP BY t.station_id, t.year, t.month
+"""
+)
+
+SQL_BY_REPORT.update({"fetch_requests": FETCH_REQUESTS, "neighbour_gap_fill": NEIGHBOUR_GAP_FILL})
