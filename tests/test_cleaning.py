@@ -153,3 +153,24 @@ def test_dedupe_matches_brute_force(spark):
     for key, (_, t) in want.items():
         g = got[key]
         assert (g is None and t is None) or (t != t and g != g) or g == t
+
+
+def test_duplicate_station_names(spark):
+    from wxetl.operators.stations import duplicate_station_names
+    from wxetl.schemas import CLEAN_STATIONS
+
+    # Made-up stations: the same name with other case, spacing and Unicode composition.
+    rows = [
+        ("A1", "Café  Nord", "FR"),
+        ("A2", "café nord ", "FR"),
+        ("A3", "CAFÉ\nNORD", "FR"),
+        ("A4", "Café Nord", "BE"),
+        ("A5", "   ", "FR"),
+        ("A6", "   ", "FR"),
+        ("A1", "Café Nord", "FR"),
+    ]
+    df = spark.createDataFrame(
+        [(i, n, c, None, None, None, None, None, "s", "e") for i, n, c in rows], CLEAN_STATIONS
+    )
+    got = [(r.country, r.name_key, r.n_ids, list(r.ids)) for r in duplicate_station_names(df).collect()]
+    assert got == [("FR", "café nord", 3, ["A1", "A2", "A3"])]

@@ -65,3 +65,28 @@ def test_textbook_climate_classes(spark):
     lat = spark.createDataFrame([(n, 45.0) for n, _, _ in profiles], "id string, latitude double")
     got = {r.station_id: r.climate_class for r in models.climate_classification(normals, lat).collect()}
     assert got == {"RAIN": "Af", "DESERT": "BWh", "ICE": "EF", "MARINE": "Cfb"}
+
+
+def test_kmeans_separates_climate_types(spark):
+    profiles = {
+        "RAIN": (lambda y, m: 27.0 + 0.1 * (m % 2), lambda y, m: 200.0 + m),
+        "DESERT": (lambda y, m: 30.0 + 0.1 * (m % 3), lambda y, m: 2.0 + 0.1 * m),
+        "ICE": (lambda y, m: -30.0 + m, lambda y, m: 5.0),
+    }
+    df = None
+    for name, (t, p) in profiles.items():
+        for i in range(4):
+            part = _series(spark, f"{name}{i}", range(1991, 2021), lambda y, m, t=t, i=i: t(y, m) + 0.05 * i, p)
+            df = part if df is None else df.unionByName(part)
+    got = {r.station_id: r.cluster for r in models.climate_kmeans(station_monthly_normals(df), k=3).collect()}
+    for name in profiles:
+        assert len({got[f"{name}{i}"] for i in range(4)}) == 1, name
+    assert len({got[f"{name}0"] for name in profiles}) == 3
+
+
+def test_anomaly_scores_flag_placeholder_values(spark):
+    df = _series(spark, "S", range(1990, 2020), lambda y, m: 10.0 + (y % 3) * 0.5 + m, lambda y, m: 50.0)
+    bad = spark.createDataFrame([(2020, 6, 9999.0, None, None, None, None, None, None, "S")], CLEAN_READINGS)
+    scores = models.reading_anomaly_scores(df.unionByName(bad)).collect()
+    flagged = {(r.year, r.month) for r in scores if r.is_unusual}
+    assert flagged == {(2020, 6)}
