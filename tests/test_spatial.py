@@ -10,6 +10,8 @@ POINTS = [
     ("E", 0.0, 179.95), ("F", 0.0, -179.95), ("G", 89.95, 0.0), ("H", 89.95, 180.0),
     ("I", -89.9, 45.0), ("J", -89.9, -135.0), ("K", 45.0, 7.0), ("L", 45.0, 7.0),
     ("M", 45.1, 7.1), ("N", -33.9, 151.2), ("O", 51.5, -0.1),
+    ("P1", 30.0, 30.0), ("P2", 30.0, 30.0), ("P3", 30.0, 30.0), ("P4", 30.0, 30.0), ("P5", 30.0, 30.0),
+    ("Q", 30.01, 30.0), ("R", 0.0, 180.0), ("S", 0.0, -180.0),
 ]
 
 
@@ -31,19 +33,30 @@ def test_pairs_within_radius(spark):
 
 
 def test_nearest_stations(spark):
+    by_id = {p[0]: p for p in POINTS}
     for k, dense in ((1, 4096), (3, 4096), (20, 4096), (3, 2)):
         got = {}
         for r in spatial.nearest_stations(_locs(spark), k, max_per_cell=dense).collect():
-            got.setdefault(r.id, []).append((r.rank, r.neighbour_id))
+            got.setdefault(r.id, []).append((r.rank, r.neighbour_id, r.distance_km))
         for a in POINTS:
-            order = sorted((_hav(a, b), b[0]) for b in POINTS if b[0] != a[0])[:k]
-            assert sorted(got[a[0]]) == [(i + 1, nid) for i, (_, nid) in enumerate(order)], (k, a[0])
+            everyone = sorted((_hav(a, b), b[0]) for b in POINTS if b[0] != a[0])
+            order = everyone[:k]
+            mine = sorted(got[a[0]])
+            assert [x[0] for x in mine] == list(range(1, len(order) + 1)), (k, a[0])
+            # Same distances in order; the ids must be the brute-force ones except where two
+            # distances are equal up to rounding, where either order is right.
+            for (rank, nid, dist), (want_d, want_id) in zip(mine, order):
+                assert math.isclose(dist, want_d, rel_tol=1e-9, abs_tol=1e-9), (k, a[0], rank)
+                assert math.isclose(_hav(a, by_id[nid]), want_d, rel_tol=1e-9, abs_tol=1e-9), (k, a[0], rank)
+            exact = [o for o in order if not any(
+                math.isclose(o[0], p[0], rel_tol=1e-9, abs_tol=1e-9) and o[1] != p[1] for p in everyone)]
+            assert {o[1] for o in exact} <= {x[1] for x in mine}, (k, a[0])
 
 
 def test_clusters(spark):
     got = {r.id: (r.cluster_id, r.cluster_size) for r in spatial.station_clusters(_locs(spark), 25.0).collect()}
     assert got["A"] == got["B"] == got["C"] == ("A", 3)
-    assert got["E"] == got["F"] == ("E", 2)
+    assert got["E"] == got["F"] == got["R"] == got["S"] == ("E", 4)
     assert got["K"] == got["L"] == got["M"] == ("K", 3)
     assert got["O"] == ("O", 1)
 

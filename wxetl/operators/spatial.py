@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxetl.functions.geo import EARTH_RADIUS_KM, haversine_km, km_to_degrees
-from wxetl.session import materialize
+from wxetl.session import bounded_broadcast, materialize
 
 
 def _cells(lat: Column, lon: Column, cell_deg: float) -> tuple[Column, Column]:
@@ -89,61 +89,98 @@ def _split_dense_cells(pts: DataFrame, cell_deg: float, max_per_cell: int = 4096
     return cell_deg
 
 
+def _sites(pts: DataFrame, keep: int, salt_buckets: int = 16) -> DataFrame:
+    """Stations grouped by exact coordinates: how many, and the ``keep`` smallest ids.
+
+    Ranking runs in two steps, first within salted slices of a site and then over the
+    few survivors, so a site holding a large share of all stations is not ranked in
+    one task.
+    """
+    salted = pts.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(salt_buckets)))
+    by_slice = Window.partitionBy("latitude", "longitude", "_salt").orderBy("id")
+    first = salted.withColumn("_r", F.row_number().over(by_slice)).filter(F.col("_r") <= keep)
+    by_site = Window.partitionBy("latitude", "longitude").orderBy("id")
+    second = first.withColumn("_r", F.row_number().over(by_site)).filter(F.col("_r") <= keep)
+    ids = second.groupBy("latitude", "longitude").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    counts = pts.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(ids, ["latitude", "longitude"]).withColumn("site", F.col("ids")[0])
+
+
 def nearest_stations(
     locations: DataFrame, k: int = 3, cell_deg: float | None = None, max_per_cell: int = 4096
 ) -> DataFrame:
     """Each station's k nearest other stations; ties by neighbour id.
 
-    The search starts one cell wide and doubles its reach for the stations that have not
-    yet found k neighbours inside a reach that guarantees no closer station is missed.
-    By default the cell is the arc that would hold about k stations if they were spread
-    evenly over the sphere, so typical stations finish in the first round.
+    Stations at identical coordinates form one site that carries its station count and
+    its k+1 smallest ids, so many stations at one point never compare with each other
+    pairwise. Sites search cell rings of doubling reach until their k-th nearest station
+    lies inside a reach that guarantees no closer station was missed. By default the
+    cell is the arc that would hold about k sites if they were spread evenly over the
+    sphere, halved while some cell is denser than ``max_per_cell`` sites.
     """
     pts = materialize(locations.select("id", "latitude", "longitude"), "knn-points")
-    total = pts.count()
+    sites = materialize(_sites(pts, k + 1), "knn-sites")
+    total = sites.count()
     if cell_deg is None:
         even = math.degrees(math.sqrt(4 * math.pi * max(k, 1) / max(total, 1)))
         cell_deg = min(max(even, 0.05), 10.0)
-        cell_deg = _split_dense_cells(pts, cell_deg, max_per_cell)
-    row, col = _cells(F.col("latitude"), F.col("longitude"), cell_deg)
-    homes = pts.select(
-        F.col("id").alias("neighbour_id"),
-        F.col("latitude").alias("lat_b"),
-        F.col("longitude").alias("lon_b"),
-        row.alias("row"),
-        col.alias("col"),
-    )
-    want = min(k, max(total - 1, 0))
-    pending = pts
+        cell_deg = _split_dense_cells(sites, cell_deg, max_per_cell)
+    pending = sites.select(F.col("site").alias("id"), "latitude", "longitude", "n")
     reach = cell_deg
     found = []
     while True:
-        probes = _probe_cells(pending, cell_deg, F.lit(reach)).join(pending, "id")
-        cand = probes.join(homes, ["row", "col"]).filter(F.col("id") != F.col("neighbour_id"))
+        # The grid coarsens as the reach grows, so a site probes a bounded number of cells.
+        grid = max(cell_deg, reach / 4)
+        row, col = _cells(F.col("latitude"), F.col("longitude"), grid)
+        homes = sites.select(
+            F.col("site").alias("nb_site"),
+            F.col("latitude").alias("lat_b"),
+            F.col("longitude").alias("lon_b"),
+            F.col("n").alias("nb_n"),
+            F.col("ids").alias("nb_ids"),
+            row.alias("row"),
+            col.alias("col"),
+        )
+        probes = _probe_cells(pending.select("id", "latitude", "longitude"), grid, F.lit(reach))
+        cand = probes.join(pending, "id").join(homes, ["row", "col"]).filter(F.col("id") != F.col("nb_site"))
         cand = cand.select(
             "id",
-            "neighbour_id",
+            "n",
+            "nb_site",
+            "nb_n",
+            "nb_ids",
             haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b")).alias(
                 "distance_km"
             ),
         )
-        order = Window.partitionBy("id").orderBy("distance_km", "neighbour_id")
-        ranked = cand.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= want)
+        upto = Window.partitionBy("id").orderBy("distance_km", "nb_site").rowsBetween(Window.unboundedPreceding, 0)
+        need = F.lit(k) - (F.col("n") - 1)
+        cand = cand.withColumn("_cum", F.sum("nb_n").over(upto))
+        reached = cand.groupBy("id").agg(F.min(F.when(F.col("_cum") >= need, F.col("distance_km"))).alias("_dk"))
         limit_km = math.radians(min(reach, 180.0)) * EARTH_RADIUS_KM
-        per_station = ranked.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance_km").alias("_d"))
-        done_ids = per_station.filter(
-            ((F.col("_n") == want) & (F.col("_d") <= limit_km)) | F.lit(reach >= 180.0)
-        ).select("id")
-        done = materialize(ranked.join(done_ids, "id", "left_semi"), "knn-found")
-        found.append(done)
-        pending = materialize(pending.join(done.select("id").distinct(), "id", "left_anti"), "knn-pending")
-        if reach >= 180.0 or pending.count() == 0:
+        status = pending.join(reached, "id", "left").withColumn(
+            "_dk", F.when(need <= 0, F.lit(0.0)).otherwise(F.col("_dk"))
+        )
+        last_round = reach >= 180.0
+        resolved = status.filter((F.col("_dk").isNotNull() & (F.col("_dk") <= limit_km)) | F.lit(last_round))
+        resolved = resolved.select("id", "_dk")
+        kept = cand.join(resolved, "id").filter(F.col("_dk").isNull() | (F.col("distance_km") <= F.col("_dk")))
+        found.append(materialize(kept.select("id", "nb_ids", "distance_km"), "knn-found"))
+        pending = materialize(pending.join(resolved, "id", "left_anti"), "knn-pending")
+        if last_round or pending.count() == 0:
             break
         reach *= 2
-    result = found[0]
+    others = found[0]
     for more in found[1:]:
-        result = result.unionByName(more)
-    return result.select("id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance_km")
+        others = others.unionByName(more)
+    offers = others.select(F.col("id").alias("site"), F.explode("nb_ids").alias("neighbour_id"), "distance_km")
+    own = sites.select("site", F.explode("ids").alias("neighbour_id"), F.lit(0.0).alias("distance_km"))
+    offers = bounded_broadcast(offers.unionByName(own))
+    members = pts.join(bounded_broadcast(sites.select("latitude", "longitude", "site")), ["latitude", "longitude"])
+    joined = members.select("id", "site").join(offers, "site").filter(F.col("id") != F.col("neighbour_id"))
+    order = Window.partitionBy("id").orderBy("distance_km", "neighbour_id")
+    ranked = joined.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance_km")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
