@@ -1,8 +1,11 @@
 """Command line: run the batch, or write one report of a raw-tables folder.
 
-    spark-submit --py-files wxetl.zip -m wxetl etl --catalogue-url URL --readings-url URL \
-        --raw ROOT --clean ROOT --warehouse ROOT
-    spark-submit --py-files wxetl.zip -m wxetl report country_year_climate --folder DIR --out DIR
+    spark-submit --py-files wxetl.zip wxetl/__main__.py etl --catalogue-url URL \
+        --readings-url URL --raw ROOT --clean ROOT --warehouse ROOT
+    spark-submit --py-files wxetl.zip wxetl/__main__.py report country_year_climate \
+        --folder DIR --out DIR
+
+or, with pyspark installed locally, ``python -m wxetl ...`` with the same arguments.
 """
 
 from __future__ import annotations
