@@ -860,3 +860,9 @@ GROUP BY t.station_id, t.year, t.month
 )
 
 SQL_BY_REPORT.update({"fetch_requests": FETCH_REQUESTS, "neighbour_gap_fill": NEIGHBOUR_GAP_FILL})
+
+# The station dimension as loaded: every column as text.
+LOADED_STATIONS = _with(
+    "SELECT id, english_name, country, region, latitude::VARCHAR AS latitude, longitude::VARCHAR AS longitude, "
+    'elevation::VARCHAR AS elevation, timezone, start, "end" FROM stations'
+)
