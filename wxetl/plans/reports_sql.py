@@ -866,3 +866,19 @@ LOADED_STATIONS = _with(
     "SELECT id, english_name, country, region, latitude::VARCHAR AS latitude, longitude::VARCHAR AS longitude, "
     'elevation::VARCHAR AS elevation, timezone, start, "end" FROM stations'
 )
+
+STATION_CLUSTERS = (
+    STATIONS_WITHIN_RADIUS.replace("SELECT * FROM (\n    SELECT a.id AS id_a", ", pairs AS (SELECT * FROM (\n    SELECT a.id AS id_a")
+    .rstrip()
+    + """)
+, links AS (SELECT id_a AS src, id_b AS dst FROM pairs UNION ALL SELECT id_b, id_a FROM pairs)
+, reach AS (SELECT * FROM (WITH RECURSIVE walk(id, label) AS (
+        SELECT id, id FROM pts
+        UNION
+        SELECT l.dst, w.label FROM walk w JOIN links l ON l.src = w.id)
+    SELECT id, min(label) AS cluster_id FROM walk GROUP BY id))
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM reach
+"""
+)
+
+SQL_BY_REPORT["station_clusters"] = STATION_CLUSTERS
