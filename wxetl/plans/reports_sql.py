@@ -882,3 +882,25 @@ SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size F
 )
 
 SQL_BY_REPORT["station_clusters"] = STATION_CLUSTERS
+
+TAVG_IMPUTATION_MODEL = _with(
+    f"""
+, train AS (
+    SELECT tavg::DOUBLE AS y, tmin::DOUBLE AS x1, tmax::DOUBLE AS x2 FROM deduped
+    WHERE {_ok('tavg')} IS NOT NULL AND {_ok('tmin')} IS NOT NULL AND {_ok('tmax')} IS NOT NULL
+), m AS (
+    SELECT covar_pop(x1, x1) AS s11, covar_pop(x1, x2) AS s12, covar_pop(x2, x2) AS s22,
+           covar_pop(x1, y) AS s1y, covar_pop(x2, y) AS s2y, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my
+    FROM train
+), coef AS (
+    SELECT (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b,
+           (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS c, m1, m2, my FROM m
+)
+SELECT d.station_id, d.year, d.month,
+       (coef.my - coef.b * coef.m1 - coef.c * coef.m2) + coef.b * d.tmin::DOUBLE + coef.c * d.tmax::DOUBLE AS tavg_pred
+FROM deduped d, coef
+WHERE {_ok('d.tavg')} IS NULL AND {_ok('d.tmin')} IS NOT NULL AND {_ok('d.tmax')} IS NOT NULL
+"""
+)
+
+SQL_BY_REPORT["tavg_imputation_model"] = TAVG_IMPUTATION_MODEL
