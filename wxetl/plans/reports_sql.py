@@ -904,3 +904,50 @@ WHERE {_ok('d.tavg')} IS NULL AND {_ok('d.tmin')} IS NOT NULL AND {_ok('d.tmax')
 )
 
 SQL_BY_REPORT["tavg_imputation_model"] = TAVG_IMPUTATION_MODEL
+
+APPROX_DISTINCT_STATIONS_SMALL = _with(
+    """
+SELECT c.country, r.year, count(DISTINCT r.station_id) AS approx_stations
+FROM clean_readings r JOIN countries c ON r.station_id = c.id GROUP BY 1, 2
+"""
+)
+
+READING_ANOMALY_MODEL = _with(
+    f"""
+, v AS (SELECT station_id, year, month, tavg::DOUBLE AS x FROM deduped WHERE {_ok('tavg')} IS NOT NULL)
+, centre AS (SELECT station_id, month, quantile_cont(x, 0.5) AS median, count(*) AS n_years FROM v GROUP BY 1, 2)
+, dev AS (SELECT v.*, c.median, c.n_years, abs(v.x - c.median) AS absdev FROM v JOIN centre c USING (station_id, month))
+, spread AS (SELECT station_id, month, quantile_cont(absdev, 0.5) * 1.4826 AS mad FROM dev GROUP BY 1, 2)
+SELECT d.station_id, d.year, d.month, d.x AS tavg, d.median AS expected_tavg, s.mad AS spread,
+       CASE WHEN s.mad > 0 THEN (d.x - d.median) / s.mad END AS score,
+       abs(CASE WHEN s.mad > 0 THEN (d.x - d.median) / s.mad END) > 3.5 AS is_unusual
+FROM dev d JOIN spread s USING (station_id, month) WHERE d.n_years >= 5
+"""
+)
+
+NEXT_MONTH_FORECAST = _with(
+    f"""
+, r AS (SELECT *, year * 12 + month - 1 AS idx FROM deduped)
+, clim AS (SELECT station_id, month, avg({_ok('tavg')}::DOUBLE) AS clim_tavg,
+                  avg({_ok('prcp')}::DOUBLE) AS clim_prcp, count({_ok('tavg')}) AS n_years
+           FROM r GROUP BY 1, 2)
+, latest AS (SELECT station_id, max(idx) AS last FROM r GROUP BY 1)
+, active AS (SELECT * FROM latest WHERE last >= (SELECT max(last) FROM latest) - 11)
+, recent AS (SELECT r.station_id, avg({_ok('r.tavg')}::DOUBLE - c.clim_tavg) AS anom
+             FROM r JOIN active a USING (station_id) JOIN clim c USING (station_id, month)
+             WHERE r.idx > a.last - 3 GROUP BY 1)
+SELECT a.station_id, ((a.last + 1) // 12)::INT AS year, ((a.last + 1) % 12 + 1)::INT AS month,
+       c.clim_tavg + 0.5 * coalesce(rc.anom, 0.0) AS tavg_forecast, c.clim_prcp AS prcp_forecast,
+       coalesce(c.n_years, 0) AS n_years
+FROM active a
+LEFT JOIN clim c ON c.station_id = a.station_id AND c.month = (a.last + 1) % 12 + 1
+LEFT JOIN recent rc ON rc.station_id = a.station_id
+"""
+)
+
+SQL_BY_REPORT.update(
+    {
+        "reading_anomaly_model": READING_ANOMALY_MODEL,
+        "next_month_forecast": NEXT_MONTH_FORECAST,
+    }
+)
