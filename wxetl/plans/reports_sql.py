@@ -951,3 +951,44 @@ SQL_BY_REPORT.update(
         "next_month_forecast": NEXT_MONTH_FORECAST,
     }
 )
+
+CLIMATE_CLASSIFICATION = _with(
+    _LOCATIONS
+    + f"""
+, normals AS (
+    SELECT station_id, month, avg({_ok('tavg')}::DOUBLE) AS t, avg({_ok('prcp')}::DOUBLE) AS p
+    FROM deduped WHERE year BETWEEN 1991 AND 2020
+    GROUP BY 1, 2 HAVING count({_ok('tavg')}) >= 1
+), prof AS (
+    SELECT station_id, list(t ORDER BY month) AS t, list(p ORDER BY month) AS p FROM normals
+    WHERE t IS NOT NULL AND p IS NOT NULL GROUP BY 1 HAVING count(*) = 12
+), x AS (
+    SELECT prof.station_id, t, p, list_sum(t) / 12 AS mat, list_sum(p) AS map, list_max(t) AS thot,
+           list_min(t) AS tcold, list_min(p) AS pdry,
+           CASE WHEN coalesce(l.latitude >= 0, true) THEN p[4:9] ELSE [p[10], p[11], p[12], p[1], p[2], p[3]] END AS ps,
+           CASE WHEN coalesce(l.latitude >= 0, true) THEN [p[10], p[11], p[12], p[1], p[2], p[3]] ELSE p[4:9] END AS pw
+    FROM prof LEFT JOIN locations l ON l.id = prof.station_id
+), y AS (
+    SELECT *, CASE WHEN list_sum(pw) >= 0.7 * map THEN 2 * mat
+                   WHEN list_sum(ps) >= 0.7 * map THEN 2 * mat + 28 ELSE 2 * mat + 14 END AS thr
+    FROM x
+), z AS (
+    SELECT station_id, mat, map, thot, tcold,
+           CASE WHEN map < 10 * thr THEN 'B' || CASE WHEN map < 5 * thr THEN 'W' ELSE 'S' END
+                                        || CASE WHEN mat >= 18 THEN 'h' ELSE 'k' END
+                WHEN tcold >= 18 THEN 'A' || CASE WHEN pdry >= 60 THEN 'f' WHEN pdry >= 100 - map / 25 THEN 'm'
+                                                  ELSE 'w' END
+                WHEN thot < 10 THEN CASE WHEN thot > 0 THEN 'ET' ELSE 'EF' END
+                ELSE CASE WHEN tcold > 0 THEN 'C' ELSE 'D' END
+                     || CASE WHEN list_min(ps) < 40 AND list_min(ps) < list_max(pw) / 3 THEN 's'
+                             WHEN list_min(pw) < list_max(ps) / 10 THEN 'w' ELSE 'f' END
+                     || CASE WHEN thot >= 22 THEN 'a' WHEN len(list_filter(t, lambda v: v >= 10)) >= 4 THEN 'b'
+                             WHEN tcold > -38 THEN 'c' ELSE 'd' END
+           END AS climate_class
+    FROM y
+)
+SELECT station_id, climate_class, left(climate_class, 1) AS climate_group, mat, map, thot, tcold FROM z
+"""
+)
+
+SQL_BY_REPORT["climate_classification"] = CLIMATE_CLASSIFICATION
