@@ -88,18 +88,26 @@ class Words:
     first: np.ndarray  # one more than there are texts
 
 
-def find_words(block: Block, lower: bool = False) -> Words:
-    """All words of a block; ``lower`` ignores the case of A-Z in the hashes."""
+def find_words(block: Block, lower: bool = False, cuts: np.ndarray | None = None) -> Words:
+    """All words of a block.
+
+    ``lower`` ignores the case of A-Z in the hashes. ``cuts`` marks bytes that begin a new
+    word although no white space stands before them.
+    """
     data, n = block.data, len(block.data)
     space = _SPACE[data]
     after_gap = np.ones(n + 1, dtype=bool)
     after_gap[1:] = space
     after_gap[block.starts] = True
+    if cuts is not None:
+        after_gap[:-1] |= cuts
     letter = ~space
     starts = np.flatnonzero(letter & after_gap[:-1])
     before_gap = np.ones(n + 1, dtype=bool)
     before_gap[:-1] = space
     before_gap[block.starts] = True
+    if cuts is not None:
+        before_gap[:-1] |= cuts
     ends = np.flatnonzero(letter & before_gap[1:]) + 1
     up, down = powers(n + 1)
     total = np.zeros(n + 1, dtype=np.uint64)
