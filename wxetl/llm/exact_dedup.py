@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxetl.llm.selection import rows_of
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 _MAX_ID = (1 << 63) - 1
@@ -74,5 +76,4 @@ def mark_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 def drop_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = mark_copies(docs, salts).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return rows_of(docs, mark_copies(docs, salts).filter("kept"))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxetl.llm import bigru
+from wxetl.llm.selection import rows_of
 from wxetl.llm.text import blocks
 
 WINDOW = 48
@@ -126,5 +127,4 @@ def drop_unidentified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = identify(docs, model).filter((F.col("lang_pred") != "und") & (F.col("score") >= min_score))
-    kept = found.select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return rows_of(docs, found)

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxetl.llm.selection import repeat_rows
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -98,3 +100,8 @@ def mix(
         crossed.cast("int").alias("copies"),
         (crossed * F.col("size")).cast("long").alias("taken"),
     )
+
+
+def mixed_documents(docs: DataFrame, **plan: object) -> DataFrame:
+    """The documents of the mix with all their columns, each row as often as the mix takes it."""
+    return repeat_rows(docs, mix(docs, **plan))

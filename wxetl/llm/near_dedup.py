@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxetl.llm.selection import rows_of
 from wxetl.llm.text import blocks, find_words, mix64
 from wxetl.operators.spatial import connected_components
 from wxetl.session import materialize
@@ -183,5 +184,4 @@ def _open_pairs(placed: DataFrame, measured: DataFrame, labels: DataFrame, perce
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The first document of each group of near-duplicates, with all its columns."""
-    kept = near_duplicates(docs, percent).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return rows_of(docs, near_duplicates(docs, percent).filter("kept"))

@@ -114,3 +114,13 @@ def find_words(block: Block, lower: bool = False, cuts: np.ndarray | None = None
     np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * up[:n], out=total[1:])
     hashes = mix64((total[ends] - total[starts]) * down[starts])
     return Words(starts, ends, hashes, np.searchsorted(starts, block.starts))
+
+
+def byte_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of ``n`` bytes."""
+    if len(data) < n:
+        return np.zeros(0, dtype=np.uint64)
+    up, down = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[:-1], out=total[1:])
+    return mix64((total[n:] - total[:-n]) * down[: len(data) - n + 1])
