@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxetl.llm.anchors import Runs, anchor_runs, gram_hashes
-from wxetl.llm.text import Block, Words, blocks, byte_hashes, find_words
+from wxetl.llm.text import Block, Words, blocks, byte_hashes, find_words, squeezed, unpacked
 from wxetl.session import materialize
 
 # What an index reports: windows ``low`` to ``high`` of a stretch (both included) occur
@@ -72,7 +72,7 @@ def _stretches(measure: Measure) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             wanted = batch.column(2)
-            for block in blocks(batch.column(1)):
+            for block in blocks(unpacked(batch.column(1))):
                 runs, words = measure.runs(block)
                 anchors = runs.anchor.view(np.int64)
                 bounds = np.searchsorted(runs.text, np.arange(len(block) + 1))
@@ -114,12 +114,12 @@ def repeated_windows(
         F.collect_set("anchor").alias("anchors")
     )
     stretches = materialize(
-        texts.join(wanted, "doc_id")
-        .select("doc_id", "text", "anchors")
-        .mapInArrow(_stretches(measure), "doc_id bigint, start bigint, anchor bigint, content binary")
-        .withColumn("stretch", F.xxhash64("anchor", "content")),
+        squeezed(texts)
+        .join(wanted, "doc_id")
+        .select("doc_id", "packed", "anchors")
+        .mapInArrow(_stretches(measure), "doc_id bigint, start bigint, anchor bigint, content binary"),
         "passage-stretches",
-    )
+    ).withColumn("stretch", F.xxhash64("anchor", "content"))
     shards = max(1, stretches.count() // per_shard)
     distinct = stretches.groupBy("stretch", "anchor", "content").agg(
         F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("times")
@@ -137,9 +137,10 @@ def repeated_windows(
 
 
 def with_spans(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every text with the list of its repeated windows, which its own length bounds."""
+    """doc_id, packed and spans: every text, compressed, with the list of its repeated windows,
+    which its own length bounds."""
     spans = windows.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return squeezed(texts).join(spans, "doc_id", "left").select("doc_id", "packed", "spans")
 
 
 def covered(n: int, spans: pa.Scalar, window: int) -> np.ndarray:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxetl.llm.passages import Measure, covered, repeated_windows, with_spans
-from wxetl.llm.text import byte_hashes
+from wxetl.llm.text import byte_hashes, unpacked
 
 BATCH_BYTES = 1 << 19
 
@@ -114,8 +114,8 @@ def _cut(window: int, with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], I
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, spans in zip(*batch.columns):
-                raw = np.frombuffer((text.as_py() or "").encode("utf-8"), dtype=np.uint8)
+            for doc_id, text, spans in zip(batch.column(0), unpacked(batch.column(1)), batch.column(2)):
+                raw = np.frombuffer(text.as_buffer(), dtype=np.uint8) if text.as_buffer() else np.zeros(0, dtype=np.uint8)
                 gone = covered(len(raw), spans, window)
                 kept = raw[~gone].tobytes()
                 edges = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 20
 
@@ -124,3 +126,21 @@ def byte_hashes(data: np.ndarray, n: int) -> np.ndarray:
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[:-1], out=total[1:])
     return mix64((total[n:] - total[:-n]) * down[: len(data) - n + 1])
+
+
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        packed = [compress((text.as_py() or "").encode("utf-8")) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "packed"])
+
+
+def squeezed(texts: DataFrame) -> DataFrame:
+    """doc_id and text with each text compressed, for joins that must move whole texts."""
+    return texts.select("doc_id", "text").mapInArrow(_squeeze, "doc_id bigint, packed binary")
+
+
+def unpacked(packed: pa.Array) -> pa.Array:
+    """The texts of a column that ``squeezed`` made."""
+    expand = zstandard.ZstdDecompressor().decompress
+    return pa.array([expand(p.as_buffer()) for p in packed], pa.large_binary()).cast(pa.large_string())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wxetl.llm.fm_index import FMIndex
 from wxetl.llm.passages import Measure, covered, repeated_windows, with_spans
-from wxetl.llm.text import blocks, find_words
+from wxetl.llm.text import blocks, find_words, unpacked
 
 SIDE_BY_SIDE = 1 << 16
 
@@ -82,7 +82,7 @@ def _cut(window: int, with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], I
         for batch in batches:
             rows = []
             spans = batch.column(2)
-            for block in blocks(batch.column(1)):
+            for block in blocks(unpacked(batch.column(1))):
                 words = find_words(block)
                 raw = block.data.tobytes()
                 for i in range(len(block)):
@@ -106,7 +106,7 @@ def _cut(window: int, with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], I
 
 
 def remove_earlier_passages(
-    docs: DataFrame, window: int = 13, per_shard: int = 100_000, with_text: bool = False
+    docs: DataFrame, window: int = 13, per_shard: int = 50_000, with_text: bool = False
 ) -> DataFrame:
     """doc_id, n_words, n_removed and kept_sha256 of every document; ``with_text`` adds
     ``kept``, the remaining words with one space between them."""
