@@ -50,7 +50,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     if checkpoint_root(df.sparkSession) is not None:
         path = work_dir(df.sparkSession, name)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return df.sparkSession.read.parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
