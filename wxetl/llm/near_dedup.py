@@ -12,9 +12,11 @@ Buckets are never expanded into all their pairs:
 - documents with equal sets collapse into one class first;
 - every bucket has a hub, the member with the most company over all buckets (in a group of
   edited copies that is the text they derive from), and each member is compared with it;
-- only members that are still in different components are compared further. The Jaccard
-  distance obeys the triangle inequality, so pairs whose distances from the hub differ by
-  more than the allowed distance are left out without losing a link.
+- only members that are still in different components are compared further, and only if the
+  comparison with the hub leaves a link possible. It has told how many word pairs each member
+  lacks and adds, and in which of 256 cells of the hash range they lie; pairs that two
+  members lack in different cells are apart, which bounds what the members can share. No
+  link is lost by this.
 
 Results for odd rows: a null or empty text has no pairs and links with nothing, not even
 with other empty texts; a text of one word is a set of that word; rows that repeat a doc_id
@@ -24,11 +26,13 @@ text are never read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxetl.llm.selection import rows_of
@@ -39,6 +43,10 @@ from wxetl.session import materialize
 BANDS = 30
 ROWS = 5
 
+# Cells in which a document lacks word pairs of its hub, and in which it adds its own.
+LACKS = ["lacks0", "lacks1", "lacks2", "lacks3"]
+ADDS = ["adds0", "adds1", "adds2", "adds3"]
+
 _PERMUTATIONS = BANDS * ROWS // 2
 _rng = np.random.default_rng(77)
 _FLIP = _rng.integers(0, 1 << 32, (_PERMUTATIONS, 1), dtype=np.uint32)
@@ -87,25 +95,37 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    """Which 256ths of the hash range hold a member of the set, as four 64-bit masks."""
+    held = np.zeros(256, dtype=np.uint8)
+    held[shingles >> np.uint64(56)] = 1
+    return np.packbits(held, bitorder="little").view(np.int64)
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        common, union = [], []
+        sizes, masks = [], []
         for x, y in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            common.append(both)
-            union.append(len(x) + len(y) - both)
+            shared = np.isin(x, y, assume_unique=True)
+            both = int(shared.sum())
+            sizes.append((both, len(x) + len(y) - both))
+            lacking = y[~np.isin(y, x, assume_unique=True)]
+            masks.append(np.concatenate([_cells(lacking), _cells(x[~shared])]))
+        counts = np.asarray(sizes, dtype=np.int64).reshape(-1, 2)
+        cells = np.asarray(masks, dtype=np.int64).reshape(-1, 8)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(union, pa.int64())],
-            names=["id_a", "id_b", "common", "joint"],
+            [batch.column(0), batch.column(1), *map(pa.array, counts.T.copy()), *map(pa.array, cells.T.copy())],
+            names=["id_a", "id_b", "common", "joint", *LACKS, *ADDS],
         )
 
 
 def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The exact set sizes of each pair of documents."""
+    """The exact set sizes of each pair of documents, and where document a differs from b."""
     a = texts.select(F.col("doc_id").alias("id_a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("id_b"), F.col("text").alias("text_b"))
     rows = pairs.join(a, "id_a").join(b, "id_b").select("id_a", "id_b", "text_a", "text_b")
-    return rows.mapInArrow(_compare, "id_a bigint, id_b bigint, common bigint, joint bigint")
+    columns = ["id_a", "id_b", "common", "joint", *LACKS, *ADDS]
+    return rows.mapInArrow(_compare, ", ".join(f"{c} bigint" for c in columns))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -145,7 +165,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     rest = _open_pairs(placed, measured, labels, percent)
     more = materialize(_measured(rest, candidates).filter(alike).select("id_a", "id_b"), "near-more")
     if more.limit(1).count():
-        labels = connected_components(company.select(F.col("doc_id").alias("id")), links.unionByName(more))
+        labels = _joined_components(labels, more)
 
     named = classes.join(labels.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         *same_set, F.coalesce("label", "class_id").alias("component_id")
@@ -158,24 +178,48 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def _joined_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after more links: only the components that these touch are joined anew."""
+    ends = [labels.select(F.col("id").alias(f"id_{e}"), F.col("label").alias(f"label_{e}")) for e in "ab"]
+    between = materialize(
+        links.join(ends[0], "id_a").join(ends[1], "id_b").select(F.col("label_a").alias("id_a"), F.col("label_b").alias("id_b")).distinct(),
+        "near-joined",
+    )
+    touched = between.select(F.col("id_a").alias("id")).union(between.select("id_b")).distinct()
+    renamed = connected_components(touched, between).select(F.col("id").alias("label"), F.col("label").alias("joined"))
+    return labels.join(renamed, "label", "left").select("id", F.coalesce("joined", "label").alias("label"))
+
+
+def _most_common() -> Column:
+    """An upper bound of the word pairs that two members ``a`` and ``b`` of one hub share."""
+
+    def cells(of: Callable[[str], Column], names: list[str]) -> Column:
+        return reduce(add, [F.bit_count(of(c)) for c in names])
+
+    lacked = cells(lambda c: F.col(f"a.{c}").bitwiseOR(F.col(f"b.{c}")), LACKS)
+    only_a = cells(lambda c: F.col(f"a.{c}").bitwiseAND(F.bitwise_not(F.col(f"b.{c}"))), ADDS)
+    only_b = cells(lambda c: F.col(f"b.{c}").bitwiseAND(F.bitwise_not(F.col(f"a.{c}"))), ADDS)
+    return F.col("a.n_hub") - lacked + F.least(F.col("a.added") - only_a, F.col("b.added") - only_b)
+
+
 def _open_pairs(placed: DataFrame, measured: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket that may still be linked although their components differ."""
     reach = 1 - percent / 100
-    distance = measured.select(
-        F.col("id_a").alias("doc_id"), F.col("id_b").alias("hub"), (1 - F.col("common") / F.col("joint")).alias("far")
-    )
-    rows = placed.join(distance, ["doc_id", "hub"]).join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
+    to_hub = measured.withColumnsRenamed({"id_a": "doc_id", "id_b": "hub"})
+    rows = placed.join(to_hub, ["doc_id", "hub"]).join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
     hub_label = labels.select(F.col("id").alias("hub"), F.col("label").alias("hub_label"))
-    rows = rows.join(hub_label, "hub").withColumn("ring", F.floor(F.col("far") / reach))
-    open_rows = rows.filter("label <> hub_label")
+    # Distances obey the triangle inequality, so only neighbouring rings around the hub meet.
+    rows = (
+        rows.join(hub_label, "hub")
+        .withColumn("ring", F.floor((1 - F.col("common") / F.col("joint")) / reach + 1e-9))
+        .withColumn("n_hub", F.col("joint") - F.col("n_shingles") + F.col("common"))
+        .withColumn("added", F.col("n_shingles") - F.col("common"))
+    )
     near_rings = F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1))
-    a = open_rows.withColumn("ring", near_rings).alias("a")
+    a = rows.filter("label <> hub_label").withColumn("ring", near_rings).alias("a")
     b = rows.alias("b")
-    possible = (
-        (F.col("a.label") != F.col("b.label"))
-        & (F.abs(F.col("a.far") - F.col("b.far")) <= reach + 1e-9)
-        & (F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent)
-    )
+    both = F.col("a.n_shingles") + F.col("b.n_shingles")
+    possible = (F.col("a.label") != F.col("b.label")) & (_most_common() * (100 + percent) >= both * percent)
     pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.ring") == F.col("b.ring")) & possible)
     return pairs.select(
         F.least("a.doc_id", "b.doc_id").alias("id_a"), F.greatest("a.doc_id", "b.doc_id").alias("id_b")
