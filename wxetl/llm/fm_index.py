@@ -40,7 +40,10 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
 
 
 class FMIndex:
-    """Index of a row of symbols for patterns of up to ``depth`` symbols."""
+    """Index of a row of symbols for patterns of up to ``depth`` symbols.
+
+    The row ends with symbol 0, which no pattern holds.
+    """
 
     def __init__(self, symbols: np.ndarray, depth: int) -> None:
         self.suffixes = sort_suffixes(symbols, depth)

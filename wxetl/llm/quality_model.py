@@ -65,8 +65,15 @@ class QualityModel:
         self.centre = 0.0
 
     def calibrate(self, rest: np.ndarray, cut: float) -> None:
-        """Shift the scores so that the share of ``rest`` that reaches ``cut`` is the prior."""
-        border = float(np.quantile(self.raw(rest), 1 - self.prior))
+        """Shift the scores so that about the prior's share of ``rest`` reaches ``cut``.
+
+        The prior is an estimate, so the border lies in the widest gap between scores near it.
+        """
+        scores = np.sort(self.raw(rest))
+        near = np.clip(np.array([0.97, 1.03]) - self.prior, 0, 1) * (len(scores) - 1)
+        some = scores[int(near[0]) : int(near[1]) + 2]
+        gap = int(np.argmax(np.diff(some))) if len(some) > 1 else 0
+        border = float(some[gap : gap + 2].mean())
         self.centre = border - float(np.log(cut / (1 - cut)))
 
     def raw(self, x: np.ndarray) -> np.ndarray:
