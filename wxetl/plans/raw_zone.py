@@ -11,7 +11,7 @@ from wxetl.functions.paths import readings_file_name
 from wxetl.operators import readings as R
 from wxetl.operators import stations as S
 from wxetl.session import materialize
-from wxetl.sources import tables
+from wxetl.sources import fs, tables
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-_OPEN: dict[tuple[str, str, str], "RawZone"] = {}
+# The open zones, each with the state of the folder's files when it was opened.
+_OPEN: dict[tuple[str, str, str], tuple[tuple, "RawZone"]] = {}
 
 
 class RawZone:
@@ -36,7 +37,8 @@ class RawZone:
     Derived data sets are built lazily. The clean readings and the deduplicated readings
     are written once under the shared checkpoint folder and read back, so every report
     on the same zone in a session reads those layers instead of cleaning raw text again.
-    ``RawZone.open`` returns the session's zone of a folder; ``RawZone(...)`` a fresh one.
+    ``RawZone.open`` returns the session's zone of a folder, or a new one when the folder's
+    files have changed; ``RawZone(...)`` always gives a fresh one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = R.DEFAULT_PREFIX):
@@ -47,9 +49,10 @@ class RawZone:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, prefix: str = R.DEFAULT_PREFIX) -> "RawZone":
         key = (spark.sparkContext.applicationId, folder, prefix)
-        if key not in _OPEN:
-            _OPEN[key] = cls(spark, folder, prefix)
-        return _OPEN[key]
+        state = fs.fingerprint(spark, folder)
+        if key not in _OPEN or _OPEN[key][0] != state:
+            _OPEN[key] = (state, cls(spark, folder, prefix))
+        return _OPEN[key][1]
 
     @classmethod
     def forget(cls, spark: SparkSession, folder: str, prefix: str = R.DEFAULT_PREFIX) -> None:

@@ -35,6 +35,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def fingerprint(spark: SparkSession, folder: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of change of the files in a folder and in the folders inside it."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return ()
+    found = []
+    for entry in fs.listStatus(p):
+        for status in fs.listStatus(entry.getPath()) if entry.isDirectory() else [entry]:
+            found.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+    return tuple(sorted(found))
+
+
 def mkdirs(spark: SparkSession, folder: str) -> None:
     fs, p = _fs_and_path(spark, folder)
     fs.mkdirs(p)
