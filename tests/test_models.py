@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from wxetl.operators import models
+from wxetl.operators import models, timeseries
 from wxetl.operators.timeseries import station_monthly_normals
 from wxetl.schemas import CLEAN_READINGS
 
@@ -90,3 +90,26 @@ def test_anomaly_scores_flag_placeholder_values(spark):
     scores = models.reading_anomaly_scores(df.unionByName(bad)).collect()
     flagged = {(r.year, r.month) for r in scores if r.is_unusual}
     assert flagged == {(2020, 6)}
+
+
+def test_every_reading_is_scored(spark):
+    short = _series(spark, "S", range(2018, 2020), lambda y, m: 10.0 + (y - 2018) * 50, lambda y, m: 50.0)
+    scores = models.reading_anomaly_scores(short).collect()
+    assert len(scores) == 24
+    assert all(r.score is not None and r.is_unusual for r in scores)
+
+
+def test_a_sudden_shift_is_found_where_it_happened(spark):
+    df = _series(spark, "S", range(1980, 2010), lambda y, m: (y % 2) * 0.1 + (2.0 if y >= 1995 else 0.0), lambda y, m: 5.0)
+    (row,) = timeseries.station_break_detection(df).collect()
+    assert (row.n_years, row.break_year) == (30, 1995)
+    assert abs(row.shift - 2.0) < 0.05
+    flat = _series(spark, "F", range(1980, 2010), lambda y, m: 1.0, lambda y, m: 5.0)
+    assert timeseries.station_break_detection(flat).count() == 0
+
+
+def test_precipitation_percentiles_of_one_calendar_month(spark):
+    rain = {2001: 10.0, 2002: 30.0, 2003: 10.0, 2004: 50.0}
+    df = _series(spark, "S", range(2001, 2005), lambda y, m: 1.0, lambda y, m: rain[y])
+    got = {r.year: (r.n_years, r.rank, r.percentile) for r in timeseries.precipitation_percentile_months(df).filter("month = 6").collect()}
+    assert got == {2001: (4, 1, 25.0), 2002: (4, 3, 62.5), 2003: (4, 1, 25.0), 2004: (4, 4, 87.5)}

@@ -5,7 +5,7 @@ coefficients, never rows, reach the driver."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxetl.functions.values import counted, index_month, index_year, month_index, value_or_null
@@ -167,12 +167,16 @@ def climate_classification(normals: DataFrame, latitudes: DataFrame) -> DataFram
 
 
 # Unusual readings
-def reading_anomaly_scores(deduped: DataFrame, min_years: int = 5, limit: float = 3.5) -> DataFrame:
+def reading_anomaly_scores(
+    deduped: DataFrame, min_years: int = 5, limit: float = 3.5, usual_spread: float = 2.0
+) -> DataFrame:
     """Robust z-score of every reading's tavg against its station and calendar month.
 
     The normal is the median of the station's tavg for that month over all years and the
     spread the scaled median absolute deviation, so gross errors in the history (such as
-    9999 placeholders) do not hide themselves by inflating the spread.
+    9999 placeholders) do not hide themselves by inflating the spread. Months with fewer than
+    ``min_years`` years or without any spread take the mean spread of the station's other
+    months, and stations that have none ``usual_spread`` degrees, so every reading is scored.
     """
     values = deduped.filter(counted("tavg")).select(
         "station_id", "year", "month", F.col("tavg").cast("double").alias("x")
@@ -181,9 +185,14 @@ def reading_anomaly_scores(deduped: DataFrame, min_years: int = 5, limit: float
         F.percentile("x", 0.5).alias("median"), F.count(F.lit(1)).alias("n_years")
     )
     dev = values.join(centre, ["station_id", "month"]).withColumn("absdev", F.abs(F.col("x") - F.col("median")))
-    spread = dev.groupBy("station_id", "month").agg((F.percentile("absdev", 0.5) * 1.4826).alias("mad"))
-    scored = dev.join(spread, ["station_id", "month"]).filter(F.col("n_years") >= min_years)
-    z = F.when(F.col("mad") > 0, (F.col("x") - F.col("median")) / F.col("mad"))
+    own = dev.groupBy("station_id", "month").agg(
+        (F.percentile("absdev", 0.5) * 1.4826).alias("mad"), F.first("n_years").alias("n")
+    )
+    own = own.withColumn("mad", F.when((F.col("mad") > 0) & (F.col("n") >= min_years), F.col("mad")))
+    wider = F.avg("mad").over(Window.partitionBy("station_id"))
+    spread = own.select("station_id", "month", F.coalesce("mad", wider, F.lit(usual_spread)).alias("mad"))
+    scored = dev.join(spread, ["station_id", "month"])
+    z = (F.col("x") - F.col("median")) / F.col("mad")
     return scored.select(
         "station_id",
         "year",

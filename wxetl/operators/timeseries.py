@@ -260,3 +260,67 @@ def station_reporting_latency(deduped: DataFrame) -> DataFrame:
         index_month(F.col("_last")).alias("last_month"),
         (F.lit(newest) - F.col("_last")).cast("int").alias("months_behind"),
     )
+
+
+def precipitation_percentile_months(deduped: DataFrame) -> DataFrame:
+    """Each month's precipitation ranked among the same calendar month of all the station's years.
+
+    A rank of 1 is the driest; equal values share a rank and the middle of their percentiles.
+    """
+    rows = deduped.filter(counted("prcp")).select("station_id", "year", "month", "prcp")
+    same_month = Window.partitionBy("station_id", "month")
+    n_years = F.count(F.lit(1)).over(same_month)
+    rank = F.rank().over(same_month.orderBy("prcp"))
+    equal = F.count(F.lit(1)).over(Window.partitionBy("station_id", "month", "prcp"))
+    return rows.select(
+        "station_id",
+        "year",
+        "month",
+        "prcp",
+        n_years.cast("int").alias("n_years"),
+        rank.cast("int").alias("rank"),
+        (100 * (rank - 1 + equal / 2) / n_years).alias("percentile"),
+    )
+
+
+def station_break_detection(deduped: DataFrame, min_years: int = 20) -> DataFrame:
+    """The split of each station's complete years at which its annual means shift most.
+
+    The statistic compares the means before and after a split on standardised values (the
+    standard normal homogeneity test). Stations whose years are all equal have no split.
+    """
+    station = Window.partitionBy("station_id")
+    value = F.col("annual_tavg")
+    years = (
+        complete_years(deduped)
+        .withColumn("n", F.count(F.lit(1)).over(station))
+        .withColumn("mean", F.avg(value).over(station))
+        .withColumn("spread", F.stddev_samp(value).over(station))
+        .withColumn("varied", F.min(value).over(station) < F.max(value).over(station))
+        .filter((F.col("n") >= min_years) & F.col("varied"))
+    )
+    before = station.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    after = station.orderBy("year").rowsBetween(0, Window.unboundedFollowing)
+    z = (value - F.col("mean")) / F.col("spread")
+    splits = years.select(
+        "station_id",
+        "year",
+        "n",
+        F.count(F.lit(1)).over(before).alias("k"),
+        F.avg(z).over(before).alias("z_before"),
+        F.avg(z).over(after).alias("z_after"),
+        (F.avg(value).over(after) - F.avg(value).over(before)).alias("shift"),
+    ).filter("k > 0")
+    statistic = F.col("k") * F.col("z_before") ** 2 + (F.col("n") - F.col("k")) * F.col("z_after") ** 2
+    # Rounding keeps equal statistics equal, so that the earliest of them wins.
+    order = F.struct(F.round("statistic", 9), -F.col("year"))
+    best = splits.withColumn("statistic", statistic).groupBy("station_id").agg(
+        F.max_by(F.struct("n", "statistic", "year", "shift"), order).alias("b")
+    )
+    return best.select(
+        "station_id",
+        F.col("b.n").cast("int").alias("n_years"),
+        "b.statistic",
+        F.col("b.year").alias("break_year"),
+        "b.shift",
+    )

@@ -346,3 +346,11 @@ def country_annual_anomaly(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_reporting_latency(spark: SparkSession, folder: str) -> DataFrame:
     return TS.station_reporting_latency(RawZone.open(spark, folder).deduped)
+
+
+def precipitation_percentile_months(spark: SparkSession, folder: str) -> DataFrame:
+    return TS.precipitation_percentile_months(RawZone.open(spark, folder).deduped)
+
+
+def station_break_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return TS.station_break_detection(RawZone.open(spark, folder).deduped)

@@ -917,11 +917,23 @@ READING_ANOMALY_MODEL = _with(
 , v AS (SELECT station_id, year, month, tavg::DOUBLE AS x FROM deduped WHERE {_ok('tavg')} IS NOT NULL)
 , centre AS (SELECT station_id, month, quantile_cont(x, 0.5) AS median, count(*) AS n_years FROM v GROUP BY 1, 2)
 , dev AS (SELECT v.*, c.median, c.n_years, abs(v.x - c.median) AS absdev FROM v JOIN centre c USING (station_id, month))
-, spread AS (SELECT station_id, month, quantile_cont(absdev, 0.5) * 1.4826 AS mad FROM dev GROUP BY 1, 2)
+, own AS (SELECT station_id, month, CASE WHEN quantile_cont(absdev, 0.5) > 0 AND count(*) >= 5
+                                          THEN quantile_cont(absdev, 0.5) * 1.4826 END AS mad FROM dev GROUP BY 1, 2)
+, spread AS (SELECT station_id, month, coalesce(mad, avg(mad) OVER (PARTITION BY station_id), 2.0) AS mad FROM own)
 SELECT d.station_id, d.year, d.month, d.x AS tavg, d.median AS expected_tavg, s.mad AS spread,
-       CASE WHEN s.mad > 0 THEN (d.x - d.median) / s.mad END AS score,
-       abs(CASE WHEN s.mad > 0 THEN (d.x - d.median) / s.mad END) > 3.5 AS is_unusual
-FROM dev d JOIN spread s USING (station_id, month) WHERE d.n_years >= 5
+       (d.x - d.median) / s.mad AS score, abs((d.x - d.median) / s.mad) > 3.5 AS is_unusual
+FROM dev d JOIN spread s USING (station_id, month)
+"""
+)
+
+PRECIPITATION_PERCENTILE_MONTHS = _with(
+    f"""
+, p AS (SELECT station_id, year, month, prcp FROM deduped WHERE {_ok('prcp')} IS NOT NULL)
+SELECT a.station_id, a.year, a.month, a.prcp, count(*)::INT AS n_years,
+       (1 + count(*) FILTER (b.prcp < a.prcp))::INT AS rank,
+       100.0 * (count(*) FILTER (b.prcp < a.prcp) + 0.5 * count(*) FILTER (b.prcp = a.prcp)) / count(*) AS percentile
+FROM p a JOIN p b ON a.station_id = b.station_id AND a.month = b.month
+GROUP BY a.station_id, a.year, a.month, a.prcp
 """
 )
 
@@ -948,6 +960,7 @@ LEFT JOIN recent rc ON rc.station_id = a.station_id
 SQL_BY_REPORT.update(
     {
         "reading_anomaly_model": READING_ANOMALY_MODEL,
+        "precipitation_percentile_months": PRECIPITATION_PERCENTILE_MONTHS,
         "next_month_forecast": NEXT_MONTH_FORECAST,
     }
 )
