@@ -32,3 +32,16 @@ def is_gzip_candidate(name: Column) -> Column:
 def readings_file_name(station_id: Column) -> Column:
     """Name of a station's monthly readings file."""
     return F.concat(station_id, F.lit(".csv.gz"))
+
+
+def arrow_uri(path: str) -> str:
+    """A path as Spark writes it, in the form that Arrow's file systems read.
+
+    'file:/x' becomes 'file:///x', and the 's3a' and 's3n' schemes become 's3'; all other
+    paths stay as they are.
+    """
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:") :]
+    if path.startswith(("s3a://", "s3n://")):
+        return "s3://" + path[len("s3a://") :]
+    return path
