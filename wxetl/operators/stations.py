@@ -166,3 +166,48 @@ def station_density_by_country(catalogue: DataFrame, reading_station_ids: DataFr
         F.count_distinct(covered_id).alias("n_covered"),
         F.count_distinct(reading_id).alias("n_with_readings"),
     )
+
+
+# Attributes whose change starts a new version of a station; coverage dates only grow.
+TRACKED = [c for c in STATION_COLUMNS if c not in ("id", "start", "end")]
+
+
+def first_versions(dimension: DataFrame, loaded_on: str) -> DataFrame:
+    """A station history that starts with one snapshot of the dimension."""
+    return dimension.select(
+        *STATION_COLUMNS,
+        F.lit(loaded_on).cast("date").alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+    )
+
+
+def merge_versions(history: DataFrame, dimension: DataFrame, loaded_on: str) -> DataFrame:
+    """The history after one more snapshot of the dimension.
+
+    A current version ends when the snapshot lacks its station or has other tracked values
+    (nulls equal each other); the new values start a version of their own. An unchanged
+    version takes the snapshot's coverage dates. Merging a snapshot again changes nothing.
+    """
+    current = history.filter("is_current").alias("old")
+    both = current.join(first_versions(dimension, loaded_on).alias("new"), F.col("old.id") == F.col("new.id"), "full")
+    had, has = F.col("old.id").isNotNull(), F.col("new.id").isNotNull()
+    same = had & has
+    for c in TRACKED:
+        same &= F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+
+    def version(attributes: str, valid_from, valid_to):
+        columns = [F.col(f"{attributes}.{c}").alias(c) for c in STATION_COLUMNS]
+        return F.struct(
+            *columns, valid_from.alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")
+        )
+
+    day, still_open = F.lit(loaded_on).cast("date"), F.lit(None).cast("date")
+    started = F.col("old.valid_from")
+    versions = F.array(
+        F.when(same, version("new", started, still_open)),
+        F.when(had & ~same & (started < day), version("old", started, day)),
+        F.when(has & ~same, version("new", day, still_open)),
+    )
+    merged = both.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
+    return history.filter("NOT is_current").unionByName(merged)

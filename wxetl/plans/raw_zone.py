@@ -101,14 +101,43 @@ class RawZone:
     def deduped(self) -> DataFrame:
         return materialize(R.dedupe_readings(self.clean.rows), "deduped")
 
+    @cached_property
+    def later_clean(self) -> R.CleanReadings:
+        """The files renewed or added at the source since the first fetch, cleaned."""
+        listing = tables.later_listing(self.spark, self.folder)
+        return R.clean_readings_parsed_once(listing, tables.later_lines(self.spark, self.folder), self.prefix)
+
     def fetched_rows(self) -> DataFrame:
         """Clean rows of the files a fetch of the covered stations brings in.
 
         A fetch copies exactly '<id>.csv.gz' for each covered id, so other files of a
         station ('<id>.v2.csv.gz') and files of uncovered ids never enter the tables.
         """
-        ids = S.station_ids_to_fetch(self.stations).withColumnRenamed("id", "station_id")
-        own_file = self.clean.rows.filter(
-            F.col("object_key") == F.concat(F.lit(self.prefix + "/"), readings_file_name(F.col("station_id")))
+        return self._own_files(self.clean.rows).join(_fetched(self.stations), "station_id", "left_semi")
+
+    def refetched_rows(self) -> DataFrame:
+        """Clean rows of the files that are current after a later run fetched all files again.
+
+        The source then serves the renewed files and the unchanged rest. A station keeps the
+        file of the first fetch if its new one is rejected or it is no longer requested.
+        """
+        requested = _fetched(S.clean_stations(tables.later_catalogue(self.spark, self.folder)))
+        renewed = self._own_files(self.later_clean.verdicts).join(requested, "station_id", "left_semi")
+        accepted = renewed.filter(F.col("reason").isNull()).select("object_key")
+        new = self.later_clean.rows.join(accepted, "object_key", "left_semi")
+        # Unchanged files of stations requested only now are fetched for the first time.
+        unchanged = requested.join(
+            self._own_files(self.later_clean.verdicts).select("station_id"), "station_id", "left_anti"
         )
-        return own_file.join(ids, "station_id", "left_semi")
+        first = _fetched(self.stations).unionByName(unchanged).distinct()
+        kept = self._own_files(self.clean.rows).join(first, "station_id", "left_semi")
+        return kept.join(accepted, "object_key", "left_anti").unionByName(new)
+
+    def _own_files(self, rows: DataFrame) -> DataFrame:
+        """Only the rows about files named '<id>.csv.gz'."""
+        own = F.concat(F.lit(self.prefix + "/"), readings_file_name(F.col("station_id")))
+        return rows.filter(F.col("object_key") == own)
+
+
+def _fetched(stations: DataFrame) -> DataFrame:
+    return S.station_ids_to_fetch(stations).withColumnRenamed("id", "station_id")

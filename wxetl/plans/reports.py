@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxetl.operators import analytics as A
+from wxetl.operators import changes as CH
 from wxetl.operators import conform as C
 from wxetl.operators import readings as R
 from wxetl.operators import stations as S
 from wxetl.operators import timeseries as TS
+from wxetl.plans import refresh
 from wxetl.plans.raw_zone import RawZone
 from wxetl.schemas import READING_COLUMNS
+from wxetl.session import materialize
+from wxetl.sources import tables
 
 
 # Cleaning and its side outputs
@@ -87,6 +91,28 @@ def station_dimension_current(spark: SparkSession, folder: str) -> DataFrame:
     return S.station_dimension_current(RawZone.open(spark, folder).stations)
 
 
+def station_dimension_history(
+    spark: SparkSession, folder: str, first_on: str = "2026-12-01", later_on: str = "2027-02-01"
+) -> DataFrame:
+    """Each station's versions over the first and the later catalogue, dated as given."""
+    later = S.clean_stations(tables.later_catalogue(spark, folder))
+    history = S.first_versions(station_dimension_current(spark, folder), first_on)
+    return S.merge_versions(history, S.station_dimension_current(later), later_on)
+
+
+def release_value_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly values that a later run of the batch added, revised or removed."""
+    zone = RawZone.open(spark, folder)
+    return CH.value_changes(zone.fetched_rows(), zone.refetched_rows())
+
+
+def station_data_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The source line of every reading in the table that the delta deliveries updated."""
+    zone = RawZone.open(spark, folder)
+    winners = materialize(refresh.batch_winners(refresh.delivery_rows(zone.update_lines)), "winners")
+    return CH.source_lines(zone.fetched_rows(), zone.lines, winners, zone.update_lines)
+
+
 def station_density_by_country(spark: SparkSession, folder: str) -> DataFrame:
     zone = RawZone.open(spark, folder)
     return S.station_density_by_country(zone.catalogue, zone.readings)

@@ -2,8 +2,10 @@
 
 A folder holds ``station_catalogue`` (parsed catalogue records), ``landed_objects`` (the
 storage listing of the raw readings area), ``reading_lines`` (the text lines of those
-objects) and ``update_lines`` (lines of later delta deliveries). Only the needed columns
-are read, so Parquet column pruning and filter pushdown apply.
+objects) and ``update_lines`` (lines of later delta deliveries). ``later_catalogue``,
+``later_objects`` and ``later_lines`` hold what the source serves at a later date: its whole
+catalogue, and the readings files renewed or added since. Only the needed columns are read,
+so Parquet column pruning and filter pushdown apply.
 """
 
 from __future__ import annotations
@@ -29,3 +31,16 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "update_lines").select("object_key", "line_no", "line", "delivered_at")
+
+
+def later_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "later_catalogue")
+
+
+def later_listing(spark: SparkSession, folder: str) -> DataFrame:
+    objects = _table(spark, folder, "later_objects")
+    return objects.select("object_key", objects["modified_at"].alias("landed_at"), "content_encoding")
+
+
+def later_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "later_lines").select("object_key", "line_no", "line")
