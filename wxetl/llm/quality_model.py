@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxetl.llm.selection import rows_of
 from wxetl.llm.text import blocks, find_words
 
 FEATURES = 256 + 5
@@ -143,16 +144,23 @@ def fit_quality_model(good: np.ndarray, rest: np.ndarray, cut: float = 0.3, seed
     return model
 
 
-def train_quality_model(positive: DataFrame, unlabelled: DataFrame, sample: int = 8000) -> QualityModel | None:
-    """Learn from the texts of trusted documents and of unlabelled ones."""
+def train_quality_model(docs: DataFrame, trusted: DataFrame, sample: int = 8000) -> QualityModel | None:
+    """Learn from the documents whose doc_id is in ``trusted`` and from all, as unlabelled ones.
 
-    def sampled(docs: DataFrame) -> np.ndarray:
-        few = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).select("text").limit(sample)
+    At most ``sample`` documents of each group are used. They are chosen by their ids alone,
+    so only the texts of chosen documents move.
+    """
+    order = F.xxhash64("doc_id")
+
+    def sampled(ids: DataFrame) -> np.ndarray:
+        chosen = F.broadcast(ids.orderBy(order).limit(sample))
+        few = rows_of(docs.select("doc_id", "text"), chosen).orderBy(order).limit(sample)
         rows = few.select(F.col("text").cast("string")).mapInArrow(_features, "x array<float>").toArrow()
         x = rows.column("x").combine_chunks()
         return x.flatten().to_numpy().reshape(-1, FEATURES) if len(rows) else np.zeros((0, FEATURES), dtype=np.float32)
 
-    return fit_quality_model(sampled(positive), sampled(unlabelled))
+    ids = docs.select("doc_id")
+    return fit_quality_model(sampled(ids.join(trusted.select("doc_id"), "doc_id", "left_semi")), sampled(ids))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

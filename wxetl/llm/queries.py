@@ -73,7 +73,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     tested = language.held_out(5, 0)
     known = docs.filter(~tested)
     trusted = _table(spark, folder, "labels").filter((F.col("quality") == 1) & ~tested).select("doc_id")
-    model = quality_model.train_quality_model(known.join(trusted, "doc_id", "left_semi"), known)
+    model = quality_model.train_quality_model(known, trusted)
     scores = quality_model.score_quality(docs, model)
     return scores.select(
         "doc_id", tested.alias("held_out"), "score", F.when(F.col("score") >= cut, 1).otherwise(0).alias("predicted")
