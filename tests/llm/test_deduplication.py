@@ -71,6 +71,30 @@ def test_a_large_group_of_edited_copies_is_one_component(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_versions_too_far_from_their_page_are_not_all_compared(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    page = [f"w{i}" for i in range(1500)]
+
+    def edited(words, share):
+        return [f"e{rng.integers(1 << 40)}" if rng.random() < share else w for w in words]
+
+    versions = [edited(page, 0.08) for _ in range(300)]
+    twins = [edited(v, 0.04) for v in versions[:60]]
+    texts = list(enumerate(map(" ".join, [page, *versions, *twins])))
+    compared = []
+    measured = near_dedup._measured
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return measured(pairs, texts)
+
+    monkeypatch.setattr(near_dedup, "_measured", counted)
+    got = by_id(near_dedup.near_duplicates(frame(spark, texts)))
+    assert all(got[301 + i].component_id == got[1 + i].component_id for i in range(60))
+    assert len({r.component_id for r in got.values()}) > 200
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_repeated_bytes_match_every_window(spark):
     texts = odd_texts()[:-1]
     raw = {i: (t or "").encode() for i, t in texts}

@@ -16,7 +16,12 @@ Buckets are never expanded into all their pairs:
   comparison with the hub leaves a link possible. It has told how many word pairs each member
   lacks and adds, and in which of 256 cells of the hash range they lie; pairs that two
   members lack in different cells are apart, which bounds what the members can share. No
-  link is lost by this.
+  link is lost by this;
+- in crowded buckets these are still too many: versions of one long page can all be a little
+  too far from it and further from each other. Their members get a second, longer signature
+  with longer bands, and only those that meet in two of them are compared. The bands grow
+  with the crowd, and there are enough of them to miss a pair at a similarity of 0.8 less
+  than five times in a million.
 
 Results for odd rows: a null or empty text has no pairs and links with nothing, not even
 with other empty texts; a text of one word is a set of that word; rows that repeat a doc_id
@@ -28,6 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from math import ceil, log
 from operator import add
 
 import numpy as np
@@ -43,6 +49,12 @@ from wxetl.session import materialize
 BANDS = 30
 ROWS = 5
 
+# Buckets with more members than this are searched by long bands. Two documents that are
+# just alike enough meet in MEETINGS of these on average, and must meet in two.
+CROWDED = 30
+MEETINGS = 18
+MOST_BANDS = 2000
+
 # Cells in which a document lacks word pairs of its hub, and in which it adds its own.
 LACKS = ["lacks0", "lacks1", "lacks2", "lacks3"]
 ADDS = ["adds0", "adds1", "adds2", "adds3"]
@@ -52,6 +64,8 @@ _rng = np.random.default_rng(77)
 _FLIP = _rng.integers(0, 1 << 32, (_PERMUTATIONS, 1), dtype=np.uint32)
 _SPREAD = _rng.integers(0, 1 << 31, (_PERMUTATIONS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_CODES = _rng.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LONG_FLIP = _rng.integers(0, 1 << 32, (2048, 1), dtype=np.uint32)
+_LONG_SPREAD = _rng.integers(0, 1 << 31, (2048, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -64,13 +78,14 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(pairs[a : b - 1]) if b - a > 1 else h[a:b]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, flip: np.ndarray = _FLIP, spread: np.ndarray = _SPREAD) -> np.ndarray:
     """The smallest and the largest member of a set under each permutation."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)
-    low = np.full(_PERMUTATIONS, 0xFFFFFFFF, dtype=np.uint32)
-    high = np.zeros(_PERMUTATIONS, dtype=np.uint32)
-    for i in range(0, len(x), 8192):
-        placed = (x[i : i + 8192] ^ _FLIP) * _SPREAD
+    low = np.full(len(flip), 0xFFFFFFFF, dtype=np.uint32)
+    high = np.zeros(len(flip), dtype=np.uint32)
+    step = (1 << 19) // len(flip)
+    for i in range(0, len(x), step):
+        placed = (x[i : i + step] ^ flip) * spread
         np.minimum(low, placed.min(axis=1), out=low)
         np.maximum(high, placed.max(axis=1), out=high)
     return np.concatenate([low, high])
@@ -95,6 +110,23 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _long_bands(n_bands: int, n_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Bucket keys of ``n_bands`` bands that each hold ``n_rows`` values of the long signature."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(78)
+        chosen = rng.integers(0, 2 * len(_LONG_FLIP), (n_bands, n_rows))
+        codes = rng.integers(0, 1 << 63, (n_bands, n_rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        for batch in batches:
+            keys = []
+            for shingles in shingle_sets(batch.column(1)):
+                values = signature(shingles, _LONG_FLIP, _LONG_SPREAD).astype(np.uint64)
+                keys.append(mix64((values[chosen] * codes).sum(axis=1, dtype=np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "bands"])
+
+    return run
+
+
 def _cells(shingles: np.ndarray) -> np.ndarray:
     """Which 256ths of the hash range hold a member of the set, as four 64-bit masks."""
     held = np.zeros(256, dtype=np.uint8)
@@ -154,7 +186,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         texts.join(company.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]), "near-texts"
     )
     hubs = shared.join(company, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", "company").alias("hub"))
-    placed = materialize(shared.join(hubs, "bucket").select("bucket", "doc_id", "n_shingles", "hub"), "near-hubs")
+    placed = materialize(shared.join(hubs, "bucket").select("bucket", "crowd", "doc_id", "n_shingles", "hub"), "near-hubs")
 
     alike = F.col("common") * 100 >= F.col("joint") * percent
     to_hub = placed.filter("doc_id <> hub").select(F.col("doc_id").alias("id_a"), F.col("hub").alias("id_b")).distinct()
@@ -162,7 +194,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = measured.filter(alike).select("id_a", "id_b")
     labels = connected_components(company.select(F.col("doc_id").alias("id")), links)
 
-    rest = _open_pairs(placed, measured, labels, percent)
+    around = _around_hubs(placed, measured, labels, percent)
+    crowd = materialize(_crowd_members(around.filter(F.col("crowd") > CROWDED)), "near-crowd")
+    # Two members of the crowd meet in long bands, whatever small buckets they share.
+    in_crowd = crowd.select("doc_id", F.lit(True).alias("in_crowd"))
+    small = around.filter(F.col("crowd") <= CROWDED).join(in_crowd, "doc_id", "left").fillna(False, ["in_crowd"])
+    rest = _open_pairs(small, percent)
+    largest = crowd.agg(F.max("crowd")).first()[0]
+    if largest:
+        rest = rest.union(_crowd_pairs(crowd, candidates, largest, percent))
     more = materialize(_measured(rest, candidates).filter(alike).select("id_a", "id_b"), "near-more")
     if more.limit(1).count():
         labels = _joined_components(labels, more)
@@ -202,30 +242,89 @@ def _most_common() -> Column:
     return F.col("a.n_hub") - lacked + F.least(F.col("a.added") - only_a, F.col("b.added") - only_b)
 
 
-def _open_pairs(placed: DataFrame, measured: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that may still be linked although their components differ."""
+def _possible(percent: int) -> Column:
+    """Whether members ``a`` and ``b`` of one hub may be linked and are not yet connected."""
+    both = F.col("a.n_shingles") + F.col("b.n_shingles")
+    return (F.col("a.label") != F.col("b.label")) & (_most_common() * (100 + percent) >= both * percent)
+
+
+def _around_hubs(placed: DataFrame, measured: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """The members of each bucket with their place around its hub."""
     reach = 1 - percent / 100
     to_hub = measured.withColumnsRenamed({"id_a": "doc_id", "id_b": "hub"})
     rows = placed.join(to_hub, ["doc_id", "hub"]).join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
     hub_label = labels.select(F.col("id").alias("hub"), F.col("label").alias("hub_label"))
-    # Distances obey the triangle inequality, so only neighbouring rings around the hub meet.
-    rows = (
+    return (
         rows.join(hub_label, "hub")
         .withColumn("ring", F.floor((1 - F.col("common") / F.col("joint")) / reach + 1e-9))
         .withColumn("n_hub", F.col("joint") - F.col("n_shingles") + F.col("common"))
         .withColumn("added", F.col("n_shingles") - F.col("common"))
     )
+
+
+def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that may still be linked although their components differ."""
+    # Distances obey the triangle inequality, so only neighbouring rings around the hub meet.
     near_rings = F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1))
     a = rows.filter("label <> hub_label").withColumn("ring", near_rings).alias("a")
     b = rows.alias("b")
-    both = F.col("a.n_shingles") + F.col("b.n_shingles")
-    possible = (F.col("a.label") != F.col("b.label")) & (_most_common() * (100 + percent) >= both * percent)
-    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.ring") == F.col("b.ring")) & possible)
-    return pairs.select(
+    met = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.ring") == F.col("b.ring"))
+    met &= ~(F.col("a.in_crowd") & F.col("b.in_crowd"))
+    return a.join(b, met & _possible(percent)).select(
         F.least("a.doc_id", "b.doc_id").alias("id_a"), F.greatest("a.doc_id", "b.doc_id").alias("id_b")
     ).distinct()
 
 
+def _long_band_shape(crowd: int, percent: int) -> tuple[int, int]:
+    """How many long bands a crowd needs, and of how many values."""
+    alike = percent / 100
+    n_rows = ceil(4 + 1.5 * log(crowd))
+    while n_rows > 1 and MEETINGS / alike**n_rows > MOST_BANDS:
+        n_rows -= 1
+    return ceil(MEETINGS / alike**n_rows), n_rows
+
+
+def _crowd_members(rows: DataFrame) -> DataFrame:
+    """The members of buckets that are not one component, each with its place in the largest."""
+    unsettled = rows.filter("label <> hub_label").select("bucket").distinct()
+    place = F.struct("crowd", "hub", "n_shingles", "label", "n_hub", "added", *LACKS, *ADDS)
+    members = rows.join(unsettled, "bucket", "left_semi").groupBy("doc_id").agg(F.max(place).alias("place"))
+    return members.select("doc_id", "place.*")
+
+
+def _crowd_pairs(members: DataFrame, texts: DataFrame, largest: int, percent: int) -> DataFrame:
+    """Pairs of the crowd that may still be linked and meet in two long bands."""
+    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    bands = materialize(
+        texts.join(members.select("doc_id"), "doc_id")
+        .select("doc_id", "text")
+        .mapInArrow(_long_bands(*_long_band_shape(largest, percent)), "doc_id bigint, bands array<bigint>")
+        .join(members.select("doc_id", "label"), "doc_id")
+        .join(sizes, "label"),
+        "near-long-bands",
+    ).select("doc_id", F.struct("size", "label").alias("part"), F.explode("bands").alias("band"))
+    # Most long bands hold one document or one component, and those have nothing to compare.
+    # In the others the largest component is not compared with itself.
+    mixed = bands.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("main")).filter("least <> main")
+    met = materialize(bands.join(mixed.select("band", "main"), "band"), "near-met")
+    a, b = met.filter("part <> main").alias("a"), met.alias("b")
+    # Both sides hold a pair of two smaller components; it counts once.
+    once = (F.col("b.part") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id"))
+    pairs = (
+        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.part") != F.col("b.part")) & once)
+        .groupBy(F.least("a.doc_id", "b.doc_id").alias("id_a"), F.greatest("a.doc_id", "b.doc_id").alias("id_b"))
+        .agg(F.count(F.lit(1)).alias("times"))
+        .filter("times > 1")
+    )
+    apart = F.col("a.hub") != F.col("b.hub")
+    return (
+        pairs.join(members.alias("a"), F.col("id_a") == F.col("a.doc_id"))
+        .join(members.alias("b"), F.col("id_b") == F.col("b.doc_id"))
+        .filter(apart | _possible(percent))
+        .select("id_a", "id_b")
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The first document of each group of near-duplicates, with all its columns."""
     return rows_of(docs, near_duplicates(docs, percent).filter("kept"))
