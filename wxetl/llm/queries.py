@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wxetl.llm import (
     exact_dedup,
+    host_trust,
     language,
     mixing,
     near_dedup,
@@ -83,3 +84,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def archive_derivatives(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata and plain-text records of every crawled page."""
     return warc.derivatives(warc.page_responses(_table(spark, folder, "pages")))
+
+
+# Rules of thumb for a general corpus: commercial sites count, but English pages below
+# example.com come in from its main host only, and some languages of .net are left out.
+URL_RULES = [
+    host_trust.Rule("allow", "com/"),
+    host_trust.Rule("block", "example.com/en/"),
+    host_trust.Rule("allow", "www.example.com/en/"),
+    host_trust.Rule("block", "net/es/"),
+    host_trust.Rule("block", "net/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by rules or by the standing of its host."""
+    return host_trust.judge_urls(_table(spark, folder, "pages"), URL_RULES)
