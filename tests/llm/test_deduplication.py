@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -40,12 +41,14 @@ def test_dropping_copies_keeps_all_columns(spark):
     assert left.count() == exact_dedup.copy_groups(docs).count()
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    texts = odd_texts()
-    sets = {}
-    for i, t in texts:
-        w = WORD.findall((t or "").lower())
-        sets[i] = {tuple(w)} if len(w) == 1 else set(zip(w, w[1:]))
+def shingles(text, width):
+    words = WORD.findall((text or "").lower())
+    runs = {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+    return runs or ({tuple(words)} if words else set())
+
+
+def components(sets):
+    """The smallest id that each set reaches over links of 80 % similarity, from all pairs."""
     parent = {i: i for i in sets}
 
     def root(i):
@@ -58,16 +61,24 @@ def test_near_duplicates_match_all_pairs(spark):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 a, b = root(i), root(j)
                 parent[max(a, b)] = min(a, b)
-    got = by_id(near_dedup.near_duplicates(frame(spark, texts)))
+    return {i: root(i) for i in sets}
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_duplicates_match_all_pairs(spark, width):
+    texts = odd_texts()
+    sets = {i: shingles(t, width) for i, t in texts}
+    roots = components(sets)
+    got = by_id(near_dedup.near_duplicates(frame(spark, texts), width))
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
-        i: (len(s), root(i), root(i) == i) for i, s in sets.items()
+        i: (len(s), roots[i], roots[i] == i) for i, s in sets.items()
     }
 
 
 def test_a_large_group_of_edited_copies_is_one_component(spark):
     base = [f"w{i}" for i in range(300)]
     texts = [(i, " ".join(base[:i] + ["edit", str(i)] + base[i + 2 :])) for i in range(250)]
-    got = near_dedup.near_duplicates(frame(spark, texts)).collect()
+    got = near_dedup.near_duplicates(frame(spark, texts), width=2).collect()
     assert {r.component_id for r in got} == {0}
 
 
@@ -81,18 +92,44 @@ def test_versions_too_far_from_their_page_are_not_all_compared(spark, monkeypatc
     versions = [edited(page, 0.08) for _ in range(300)]
     twins = [edited(v, 0.04) for v in versions[:60]]
     texts = list(enumerate(map(" ".join, [page, *versions, *twins])))
-    compared = []
-    measured = near_dedup._measured
+    compared, met = [], []
+    measured, crowd_pairs = near_dedup._measured, near_dedup._crowd_pairs
 
-    def counted(pairs, texts):
+    def counted(pairs, *rest):
         compared.append(pairs.count())
-        return measured(pairs, texts)
+        return measured(pairs, *rest)
+
+    def joined(*args):
+        pairs = crowd_pairs(*args)
+        met.append(pairs.count())
+        return pairs
 
     monkeypatch.setattr(near_dedup, "_measured", counted)
-    got = by_id(near_dedup.near_duplicates(frame(spark, texts)))
+    monkeypatch.setattr(near_dedup, "_crowd_pairs", joined)
+    got = by_id(near_dedup.near_duplicates(frame(spark, texts), width=2))
     assert all(got[301 + i].component_id == got[1 + i].component_id for i in range(60))
     assert len({r.component_id for r in got.values()}) > 200
     assert sum(compared) < 20 * len(texts)
+    assert sum(met) < 100 * len(texts)
+
+
+def test_no_link_is_lost_at_the_border_inside_a_crowd(spark):
+    rng = random.Random(8)
+    page = [f"w{i}" for i in range(400)]
+
+    def edited(words, share):
+        return [f"e{rng.getrandbits(40)}" if rng.random() < share else w for w in words]
+
+    # Every version is a little too far from the page; its child is about as far from it.
+    versions = [edited(page, 0.08) for _ in range(120)]
+    children = [edited(v, rng.uniform(0.045, 0.06)) for v in versions]
+    texts = list(enumerate(map(" ".join, [page, *versions, *children])))
+    sets = {i: shingles(t, 2) for i, t in texts}
+    roots = components(sets)
+    near = [len(sets[i] & sets[i + 120]) / len(sets[i] | sets[i + 120]) for i in range(1, 121)]
+    assert sum(0.8 <= s < 0.85 for s in near) > 40
+    got = by_id(near_dedup.near_duplicates(frame(spark, texts), width=2))
+    assert {i: r.component_id for i, r in got.items()} == roots
 
 
 def test_repeated_bytes_match_every_window(spark):

@@ -1,7 +1,7 @@
 """Near-duplicate documents by min-max hashing, with every link confirmed on full sets.
 
-A document is the set of its distinct word pairs (lower case). Under each random
-permutation of all possible pairs both the smallest and the largest member are kept: two
+A document is the set of its distinct runs of a few words (lower case), its shingles. Under each random
+permutation of all possible shingles both the smallest and the largest member are kept: two
 documents agree on either with a probability equal to their Jaccard similarity, so half as
 many permutations give a signature of the same length. Bands of five signature values are
 bucket keys. At a similarity of 0.8 a pair misses all thirty buckets about seven times in a
@@ -13,18 +13,20 @@ Buckets are never expanded into all their pairs:
 - every bucket has a hub, the member with the most company over all buckets (in a group of
   edited copies that is the text they derive from), and each member is compared with it;
 - only members that are still in different components are compared further, and only if the
-  comparison with the hub leaves a link possible. It has told how many word pairs each member
-  lacks and adds, and in which of 256 cells of the hash range they lie; pairs that two
+  comparison with the hub leaves a link possible. It has told how many shingles each member
+  lacks and adds, and in which of 256 cells of the hash range they lie; shingles that two
   members lack in different cells are apart, which bounds what the members can share. No
   link is lost by this;
 - in crowded buckets these are still too many: versions of one long page can all be a little
-  too far from it and further from each other. Their members get a second, longer signature
-  with longer bands, and only those that meet in two of them are compared. The bands grow
-  with the crowd, and there are enough of them to miss a pair at a similarity of 0.8 less
-  than five times in a million.
-
-Results for odd rows: a null or empty text has no pairs and links with nothing, not even
-with other empty texts; a text of one word is a set of that word; rows that repeat a doc_id
+  too far from it and further from each other. There the changes against the hub are listed.
+  Whoever is linked to a member that the hub is not linked to must share nearly half of its
+  own changes with it, and versions edited by different hands share few. Members without
+  enough shared changes drop out, and the others are compared only where their rarest shared
+  changes meet. This loses no link either.
+
+Results for odd rows: a null or empty text has no shingles and links with nothing, not even
+with other empty texts; a text with too few words is a set of its whole
+word sequence; rows that repeat a doc_id
 are one document; an empty table gives an empty result. Columns other than the id and the
 text are never read.
 """
@@ -33,12 +35,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from math import ceil, log
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxetl.llm.selection import rows_of
@@ -49,13 +50,12 @@ from wxetl.session import materialize
 BANDS = 30
 ROWS = 5
 
-# Buckets with more members than this are searched by long bands. Two documents that are
-# just alike enough meet in MEETINGS of these on average, and must meet in two.
+PERCENT = 80  # the similarity that links two documents, and that the bands are made for
+
+# Buckets with more members than this are searched by changes against their hub.
 CROWDED = 30
-MEETINGS = 18
-MOST_BANDS = 2000
 
-# Cells in which a document lacks word pairs of its hub, and in which it adds its own.
+# Cells in which a document lacks shingles of its hub, and in which it adds its own.
 LACKS = ["lacks0", "lacks1", "lacks2", "lacks3"]
 ADDS = ["adds0", "adds1", "adds2", "adds3"]
 
@@ -64,37 +64,46 @@ _rng = np.random.default_rng(77)
 _FLIP = _rng.integers(0, 1 << 32, (_PERMUTATIONS, 1), dtype=np.uint32)
 _SPREAD = _rng.integers(0, 1 << 31, (_PERMUTATIONS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_CODES = _rng.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LONG_FLIP = _rng.integers(0, 1 << 32, (2048, 1), dtype=np.uint32)
-_LONG_SPREAD = _rng.integers(0, 1 << 31, (2048, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct word pairs of each text, as 64-bit hashes."""
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct runs of ``width`` words of each text, as 64-bit hashes."""
     for block in blocks(texts):
         words = find_words(block, lower=True)
-        h = words.hashes
-        pairs = mix64(h[:-1] * np.uint64(0xD1B54A32D192ED03) + h[1:])
+        runs = _run_hashes(words.hashes, width)
         for a, b in zip(words.first[:-1], words.first[1:]):
-            yield np.unique(pairs[a : b - 1]) if b - a > 1 else h[a:b]
+            if b - a >= width:
+                yield np.unique(runs[a : b - width + 1])
+            else:
+                yield _run_hashes(words.hashes[a:b], b - a) if b > a else words.hashes[a:a]
+
+
+def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` values."""
+    n = max(len(hashes) - width + 1, 0)
+    total = hashes[:n].copy()
+    for i in range(1, width):
+        total = mix64(total * np.uint64(0xD1B54A32D192ED03) + hashes[i : n + i])
+    return total
 
 
-def signature(shingles: np.ndarray, flip: np.ndarray = _FLIP, spread: np.ndarray = _SPREAD) -> np.ndarray:
+def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest and the largest member of a set under each permutation."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)
-    low = np.full(len(flip), 0xFFFFFFFF, dtype=np.uint32)
-    high = np.zeros(len(flip), dtype=np.uint32)
-    step = (1 << 19) // len(flip)
+    low = np.full(_PERMUTATIONS, 0xFFFFFFFF, dtype=np.uint32)
+    high = np.zeros(_PERMUTATIONS, dtype=np.uint32)
+    step = (1 << 19) // _PERMUTATIONS
     for i in range(0, len(x), step):
-        placed = (x[i : i + step] ^ flip) * spread
+        placed = (x[i : i + step] ^ _FLIP) * _SPREAD
         np.minimum(low, placed.min(axis=1), out=low)
         np.maximum(high, placed.max(axis=1), out=high)
     return np.concatenate([low, high])
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, signatures = [], [], []
-        for shingles in shingle_sets(batch.column(1)):
+        for shingles in shingle_sets(batch.column(1), width):
             sizes.append(len(shingles))
             digests.append((shingles.sum(dtype=np.uint64), mix64(shingles).sum(dtype=np.uint64)))
             signatures.append(signature(shingles))
@@ -110,23 +119,6 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _long_bands(n_bands: int, n_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Bucket keys of ``n_bands`` bands that each hold ``n_rows`` values of the long signature."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(78)
-        chosen = rng.integers(0, 2 * len(_LONG_FLIP), (n_bands, n_rows))
-        codes = rng.integers(0, 1 << 63, (n_bands, n_rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        for batch in batches:
-            keys = []
-            for shingles in shingle_sets(batch.column(1)):
-                values = signature(shingles, _LONG_FLIP, _LONG_SPREAD).astype(np.uint64)
-                keys.append(mix64((values[chosen] * codes).sum(axis=1, dtype=np.uint64)).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "bands"])
-
-    return run
-
-
 def _cells(shingles: np.ndarray) -> np.ndarray:
     """Which 256ths of the hash range hold a member of the set, as four 64-bit masks."""
     held = np.zeros(256, dtype=np.uint8)
@@ -134,10 +126,10 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(held, bitorder="little").view(np.int64)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, masks = [], []
-        for x, y in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
+        for x, y in zip(shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width)):
             shared = np.isin(x, y, assume_unique=True)
             both = int(shared.sum())
             sizes.append((both, len(x) + len(y) - both))
@@ -151,26 +143,41 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _changes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, hubs = shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width)
+        changed = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(texts, hubs)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(changed, pa.list_(pa.int64()))], names=["doc_id", "hub", "changes"]
+        )
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, a: str, b: str) -> DataFrame:
+    """The two ids of each pair and their texts."""
+    text_a = texts.select(F.col("doc_id").alias(a), F.col("text").alias("text_a"))
+    text_b = texts.select(F.col("doc_id").alias(b), F.col("text").alias("text_b"))
+    return pairs.join(text_a, a).join(text_b, b).select(a, b, "text_a", "text_b")
+
+
+def _measured(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The exact set sizes of each pair of documents, and where document a differs from b."""
-    a = texts.select(F.col("doc_id").alias("id_a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("doc_id").alias("id_b"), F.col("text").alias("text_b"))
-    rows = pairs.join(a, "id_a").join(b, "id_b").select("id_a", "id_b", "text_a", "text_b")
     columns = ["id_a", "id_b", "common", "joint", *LACKS, *ADDS]
-    return rows.mapInArrow(_compare, ", ".join(f"{c} bigint" for c in columns))
+    return _with_texts(pairs, texts, "id_a", "id_b").mapInArrow(
+        lambda batches: _compare(batches, width), ", ".join(f"{c} bigint" for c in columns)
+    )
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
-    Documents are linked when their sets have a Jaccard similarity of at least ``percent``
-    per cent. A component is everything reachable over links; its smallest doc_id names it
+    Documents are linked when their sets of runs of ``width`` words have a Jaccard similarity
+    of at least 80 per cent. A component is everything reachable over links; its smallest doc_id names it
     and is the one to keep.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = materialize(
         texts.mapInArrow(
-            _sketch, "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, bands array<bigint>"
+            lambda batches: _sketch(batches, width), "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, bands array<bigint>"
         ),
         "near-sketches",
     )
@@ -188,22 +195,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     hubs = shared.join(company, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", "company").alias("hub"))
     placed = materialize(shared.join(hubs, "bucket").select("bucket", "crowd", "doc_id", "n_shingles", "hub"), "near-hubs")
 
-    alike = F.col("common") * 100 >= F.col("joint") * percent
+    alike = F.col("common") * 100 >= F.col("joint") * PERCENT
     to_hub = placed.filter("doc_id <> hub").select(F.col("doc_id").alias("id_a"), F.col("hub").alias("id_b")).distinct()
-    measured = materialize(_measured(to_hub, candidates), "near-measured")
+    measured = materialize(_measured(to_hub, candidates, width), "near-measured")
     links = measured.filter(alike).select("id_a", "id_b")
     labels = connected_components(company.select(F.col("doc_id").alias("id")), links)
 
-    around = _around_hubs(placed, measured, labels, percent)
-    crowd = materialize(_crowd_members(around.filter(F.col("crowd") > CROWDED)), "near-crowd")
-    # Two members of the crowd meet in long bands, whatever small buckets they share.
-    in_crowd = crowd.select("doc_id", F.lit(True).alias("in_crowd"))
-    small = around.filter(F.col("crowd") <= CROWDED).join(in_crowd, "doc_id", "left").fillna(False, ["in_crowd"])
-    rest = _open_pairs(small, percent)
-    largest = crowd.agg(F.max("crowd")).first()[0]
-    if largest:
-        rest = rest.union(_crowd_pairs(crowd, candidates, largest, percent))
-    more = materialize(_measured(rest, candidates).filter(alike).select("id_a", "id_b"), "near-more")
+    around = materialize(_around_hubs(placed, measured, labels), "near-around")
+    crowd = _crowd_members(around)
+    rest = _open_pairs(around.filter(F.col("crowd") <= CROWDED), crowd).union(_crowd_pairs(crowd, candidates, width))
+    more = materialize(_measured(rest.distinct(), candidates, width).filter(alike).select("id_a", "id_b"), "near-more")
     if more.limit(1).count():
         labels = _joined_components(labels, more)
 
@@ -231,7 +232,7 @@ def _joined_components(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _most_common() -> Column:
-    """An upper bound of the word pairs that two members ``a`` and ``b`` of one hub share."""
+    """An upper bound of the shingles that two members ``a`` and ``b`` of one hub share."""
 
     def cells(of: Callable[[str], Column], names: list[str]) -> Column:
         return reduce(add, [F.bit_count(of(c)) for c in names])
@@ -242,15 +243,15 @@ def _most_common() -> Column:
     return F.col("a.n_hub") - lacked + F.least(F.col("a.added") - only_a, F.col("b.added") - only_b)
 
 
-def _possible(percent: int) -> Column:
+def _possible() -> Column:
     """Whether members ``a`` and ``b`` of one hub may be linked and are not yet connected."""
     both = F.col("a.n_shingles") + F.col("b.n_shingles")
-    return (F.col("a.label") != F.col("b.label")) & (_most_common() * (100 + percent) >= both * percent)
+    return (F.col("a.label") != F.col("b.label")) & (_most_common() * (100 + PERCENT) >= both * PERCENT)
 
 
-def _around_hubs(placed: DataFrame, measured: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _around_hubs(placed: DataFrame, measured: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of each bucket with their place around its hub."""
-    reach = 1 - percent / 100
+    reach = 1 - PERCENT / 100
     to_hub = measured.withColumnsRenamed({"id_a": "doc_id", "id_b": "hub"})
     rows = placed.join(to_hub, ["doc_id", "hub"]).join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
     hub_label = labels.select(F.col("id").alias("hub"), F.col("label").alias("hub_label"))
@@ -262,69 +263,71 @@ def _around_hubs(placed: DataFrame, measured: DataFrame, labels: DataFrame, perc
     )
 
 
-def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(rows: DataFrame, crowd: DataFrame) -> DataFrame:
     """Pairs of one bucket that may still be linked although their components differ."""
+    # What meets in the crowd of one hub is compared there, whatever small buckets it shares.
+    crowds = crowd.groupBy("doc_id").agg(F.collect_set("hub").alias("crowds"))
+    rows = rows.join(crowds, "doc_id", "left").withColumn("crowds", F.coalesce("crowds", F.array().cast("array<bigint>")))
     # Distances obey the triangle inequality, so only neighbouring rings around the hub meet.
     near_rings = F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1))
     a = rows.filter("label <> hub_label").withColumn("ring", near_rings).alias("a")
     b = rows.alias("b")
     met = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.ring") == F.col("b.ring"))
-    met &= ~(F.col("a.in_crowd") & F.col("b.in_crowd"))
-    return a.join(b, met & _possible(percent)).select(
+    met &= ~F.arrays_overlap("a.crowds", "b.crowds")
+    return a.join(b, met & _possible()).select(
         F.least("a.doc_id", "b.doc_id").alias("id_a"), F.greatest("a.doc_id", "b.doc_id").alias("id_b")
-    ).distinct()
-
-
-def _long_band_shape(crowd: int, percent: int) -> tuple[int, int]:
-    """How many long bands a crowd needs, and of how many values."""
-    alike = percent / 100
-    n_rows = ceil(4 + 1.5 * log(crowd))
-    while n_rows > 1 and MEETINGS / alike**n_rows > MOST_BANDS:
-        n_rows -= 1
-    return ceil(MEETINGS / alike**n_rows), n_rows
-
-
-def _crowd_members(rows: DataFrame) -> DataFrame:
-    """The members of buckets that are not one component, each with its place in the largest."""
-    unsettled = rows.filter("label <> hub_label").select("bucket").distinct()
-    place = F.struct("crowd", "hub", "n_shingles", "label", "n_hub", "added", *LACKS, *ADDS)
-    members = rows.join(unsettled, "bucket", "left_semi").groupBy("doc_id").agg(F.max(place).alias("place"))
-    return members.select("doc_id", "place.*")
-
-
-def _crowd_pairs(members: DataFrame, texts: DataFrame, largest: int, percent: int) -> DataFrame:
-    """Pairs of the crowd that may still be linked and meet in two long bands."""
-    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    bands = materialize(
-        texts.join(members.select("doc_id"), "doc_id")
-        .select("doc_id", "text")
-        .mapInArrow(_long_bands(*_long_band_shape(largest, percent)), "doc_id bigint, bands array<bigint>")
-        .join(members.select("doc_id", "label"), "doc_id")
-        .join(sizes, "label"),
-        "near-long-bands",
-    ).select("doc_id", F.struct("size", "label").alias("part"), F.explode("bands").alias("band"))
-    # Most long bands hold one document or one component, and those have nothing to compare.
-    # In the others the largest component is not compared with itself.
-    mixed = bands.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("main")).filter("least <> main")
-    met = materialize(bands.join(mixed.select("band", "main"), "band"), "near-met")
-    a, b = met.filter("part <> main").alias("a"), met.alias("b")
-    # Both sides hold a pair of two smaller components; it counts once.
-    once = (F.col("b.part") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id"))
-    pairs = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.part") != F.col("b.part")) & once)
-        .groupBy(F.least("a.doc_id", "b.doc_id").alias("id_a"), F.greatest("a.doc_id", "b.doc_id").alias("id_b"))
-        .agg(F.count(F.lit(1)).alias("times"))
-        .filter("times > 1")
     )
-    apart = F.col("a.hub") != F.col("b.hub")
-    return (
-        pairs.join(members.alias("a"), F.col("id_a") == F.col("a.doc_id"))
-        .join(members.alias("b"), F.col("id_b") == F.col("b.doc_id"))
-        .filter(apart | _possible(percent))
-        .select("id_a", "id_b")
+
+
+def _crowd_members(around: DataFrame) -> DataFrame:
+    """The members of crowded buckets that are not one component, once for each hub."""
+    crowded = around.filter(F.col("crowd") > CROWDED)
+    unsettled = crowded.filter("label <> hub_label").select("hub").distinct()
+    members = crowded.join(unsettled, "hub", "left_semi")
+    return materialize(members.select("doc_id", "hub", "n_shingles", "n_hub", "label", "hub_label").distinct(), "near-crowd")
+
+
+def _crowd_pairs(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Pairs of members of one hub that share enough changes to be linked.
+
+    Let b be linked to a, and the hub not be linked to a. Then a is farther from the hub than
+    from b, so b must have made more than ``needed`` of its changes together with a.
+    """
+    listed = _with_texts(crowd.select("doc_id", "hub"), texts, "doc_id", "hub").mapInArrow(
+        lambda batches: _changes(batches, width), "doc_id bigint, hub bigint, changes array<bigint>"
+    )
+    listed = materialize(listed, "near-changes")
+    needed = F.size("changes") * (100 + PERCENT) + (F.col("n_hub") - F.col("n_shingles")) * (100 - PERCENT)
+    members = listed.join(crowd, ["doc_id", "hub"]).select(
+        "hub",
+        "doc_id",
+        "label",
+        (F.col("label") != F.col("hub_label")).alias("open"),
+        F.floor(needed / (2 * (100 + PERCENT))).alias("needed"),
+        F.explode("changes").alias("change"),
+    )
+    # Changes made by one component only tell nothing.
+    common = members.groupBy("hub", "change").agg(
+        F.count(F.lit(1)).alias("makers"), F.min("label").alias("least"), F.max("label").alias("most"), F.bool_or("open").alias("opened")
+    )
+    shared = materialize(members.join(common.filter("opened and least <> most"), ["hub", "change"]), "near-shared-changes")
+    # Of its shared changes a member can miss all but ``needed``, so one of the others must meet.
+    enough = shared.groupBy("hub", "doc_id").agg(F.count(F.lit(1)).alias("n_shared"))
+    rarest = Window.partitionBy("hub", "doc_id").orderBy("makers", "change")
+    b = (
+        shared.join(enough, ["hub", "doc_id"])
+        .filter("n_shared > needed")
+        .withColumn("rarity", F.row_number().over(rarest))
+        .filter("rarity <= n_shared - needed")
+        .alias("b")
+    )
+    a = shared.filter("open").alias("a")
+    met = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.change") == F.col("b.change")) & (F.col("a.label") != F.col("b.label"))
+    return a.join(b, met).select(
+        F.least("a.doc_id", "b.doc_id").alias("id_a"), F.greatest("a.doc_id", "b.doc_id").alias("id_b")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     """The first document of each group of near-duplicates, with all its columns."""
-    return rows_of(docs, near_duplicates(docs, percent).filter("kept"))
+    return rows_of(docs, near_duplicates(docs, width).filter("kept"))

@@ -26,8 +26,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near-duplicates that each document belongs to."""
-    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+    """The group of documents with nearly the same word pairs that each one belongs to."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), width=2)
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
