@@ -65,6 +65,21 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language.identify(tested, None).collect()} == {"und"}
 
 
+def test_writing_unlike_all_known_languages_goes(spark):
+    rng = random.Random(4)
+    kinds = {"aa": "tion ing the er".split(), "bb": "über sch keit ß".split()}
+
+    def text(parts):
+        return " ".join("".join(rng.choices(parts, k=2)) for _ in range(40))
+
+    known = [(i, text(kinds[k]), k) for i in range(200) for k in [sorted(kinds)[i % 2]]]
+    # A language that was not learnt, and letters without any order.
+    unknown = [(900, text("Россия самым большим миром".split())), (901, text("qzx vkw pjq xzv".split())), (902, "?"), (903, None)]
+    rows = known + [(i, t, None) for i, t in unknown]
+    docs = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, lang string, score double")
+    assert {r.doc_id for r in language.drop_unidentified(docs).collect()} == set(range(200))
+
+
 def test_quality_is_learnt_without_bad_labels():
     rng = random.Random(2)
     good = [" ".join(f"{rng.choice('abcde')}{rng.randrange(99)}" for _ in range(60)) for _ in range(900)]

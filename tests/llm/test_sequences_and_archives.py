@@ -52,6 +52,13 @@ def test_packed_sequences_give_back_every_document(spark):
         assert at <= 256 and at & (at - 1) == 0
 
 
+def test_copies_of_a_document_lie_in_different_sequences(spark):
+    rows = [(i // 2, " ".join(f"w{i // 2 * 7 + k}" for k in range(i // 2 % 40 + 3))) for i in range(1200)]
+    got = packing.pack(frame(spark, rows).coalesce(1), room=256).collect()
+    held = [(r.sequence_id, r.doc_id, r.start) for r in got]
+    assert len(held) - len(set(held)) <= 1
+
+
 def test_derivatives_refer_to_their_response(spark, scratch):
     # Made-up pages.
     page = (

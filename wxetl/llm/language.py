@@ -8,7 +8,8 @@ Training uses a bounded sample: ``per_language`` documents of each language, cho
 hash of their id, and ``PIECE`` characters from a place in each that the same hash names.
 
 Results for odd rows: a text that is null or has no letter is ``und`` with score 0; so is
-every text when no labelled row is there to learn from. Repeated rows get equal results; an
+every text when no labelled row is there to learn from. A model that was also shown unknown
+writing calls a text ``und`` when it looks more like that than like any language. Repeated rows get equal results; an
 empty table gives an empty result. Source and id never enter a prediction.
 """
 
@@ -66,8 +67,30 @@ class LanguageModel:
         return out
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 1000, seed: int = 1) -> LanguageModel | None:
-    """Learn from the text and lang of labelled documents; None when there are none."""
+# First letters of alphabets that unknown writing is made in: Latin, Greek, Cyrillic, Hebrew,
+# Arabic, Devanagari, Thai, Hiragana, Han and Hangul.
+ALPHABETS = (0x61, 0x3B1, 0x430, 0x5D0, 0x627, 0x905, 0xE01, 0x3042, 0x4E00, 0xAC00)
+
+
+def unknown_writing(pieces: list[str], seed: int) -> list[str]:
+    """The pieces with their letters exchanged for random ones of a random alphabet."""
+    rng = np.random.default_rng(seed)
+    changed = []
+    for piece in pieces:
+        first = int(rng.choice(ALPHABETS))
+        letters = sorted({c for c in piece if c.isalpha()})
+        others = rng.integers(first, first + 26, len(letters))
+        changed.append(piece.translate({ord(c): int(o) for c, o in zip(letters, others)}))
+    return changed
+
+
+def train_language_model(
+    labelled: DataFrame, per_language: int = 1000, seed: int = 1, show_unknown: bool = False
+) -> LanguageModel | None:
+    """Learn from the text and lang of labelled documents; None when there are none.
+
+    With ``show_unknown`` the model also learns to tell the languages from unknown writing.
+    """
     dice = F.xxhash64("doc_id", F.lit(seed))
     place = F.pmod(dice, F.greatest(F.char_length("text") - PIECE, F.lit(1))) + 1
     known = labelled.filter("lang IS NOT NULL AND char_length(text) > 0").select(
@@ -79,9 +102,13 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, seed: in
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
-    block = next(blocks(pa.array([r.piece for r in rows]), 1 << 40))
+    pieces, classes = [r.piece for r in rows], np.array([languages.index(r.lang) for r in rows])
+    if show_unknown:
+        pieces += unknown_writing(pieces, seed)
+        classes = np.concatenate([classes, np.full(len(rows), len(languages))])
+        languages.append("und")
+    block = next(blocks(pa.array(pieces), 1 << 40))
     x, owner = _windows(block.data, block.starts)
-    classes = np.array([languages.index(r.lang) for r in rows])
     # Every language is seen equally often, however many of its documents there are.
     labels = classes[owner]
     share = [np.flatnonzero(labels == c) for c in range(len(languages))]
@@ -120,11 +147,13 @@ def held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def drop_unidentified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """The documents whose language is recognised with a score of ``min_score``, with all
-    their columns. Where no row is labelled, all documents with a letter stay."""
-    model = train_language_model(docs)
+def drop_unidentified(docs: DataFrame) -> DataFrame:
+    """The documents in one of the languages that their labels name, with all their columns.
+
+    Texts without letters and texts that look more like unknown writing go. Where no row is
+    labelled, all documents with a letter stay.
+    """
+    model = train_language_model(docs, show_unknown=True)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model).filter((F.col("lang_pred") != "und") & (F.col("score") >= min_score))
-    return rows_of(docs, found)
+    return rows_of(docs, identify(docs, model).filter("lang_pred <> 'und'"))

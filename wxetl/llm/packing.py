@@ -4,7 +4,8 @@ Documents arrive one after the other. Whole sequences are cut off a long documen
 what is left goes, uncut, into the open sequence (or a new one) for which the sum of the
 squared numbers of open sequences at each fill level grows least. Levels thus stay evenly
 used, and later documents nearly always find one that they fill exactly. The numbers are
-kept in an array with one entry for each level.
+kept in an array with one entry for each level. Rows that repeat a document, as a mix of
+sources does, go into different sequences while others are open.
 
 Each task packs the documents that it reads. At its end the sequences that are still open
 are topped up from each other, and the last rest is cut into sequences whose lengths are
@@ -50,6 +51,10 @@ class Piece:
         )
 
 
+def holds(sequence: list[Piece], doc_id: int | None) -> bool:
+    return any(p.doc_id == doc_id for p in sequence)
+
+
 class Packer:
     """Sum-of-squares packing into sequences of ``room`` ids."""
 
@@ -69,7 +74,12 @@ class Packer:
         # A copy, as the ids of a whole batch would otherwise stay in memory with it.
         piece = Piece(doc_id, whole, ids[whole:].copy(), len(ids))
         level = self._best_level(size)
-        sequence = self.open[level].pop() if level else []
+        waiting = self.open[level] if level else []
+        at = next((i for i in range(len(waiting) - 1, -1, -1) if not holds(waiting[i], doc_id)), None)
+        if at is None:
+            level, sequence = 0, []
+        else:
+            sequence = waiting.pop(at)
         sequence.append(piece)
         self.level[level] -= level > 0
         if level + size == self.room:
@@ -100,7 +110,12 @@ class Packer:
                 if not loose:
                     loose = waiting[low]
                     low += 1
-                piece = loose.pop()
+                others = [i for i, p in enumerate(loose) if not holds(sequence, p.doc_id)]
+                if not others and low < len(waiting):
+                    loose += waiting[low]
+                    low += 1
+                    continue
+                piece = loose.pop(others[-1] if others else -1)
                 if len(piece.ids) > gap:
                     piece, rest = piece.cut(gap)
                     loose.append(rest)
