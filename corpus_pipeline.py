@@ -13,7 +13,7 @@ from wxetl.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language is not recognised."""
+    """Drop documents in no language that the labelled ones are in."""
     return language.drop_unidentified(docs)
 
 
@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences."""
-    return packing.pack(docs)
+    """Tokenize the documents and place them, ids included, in sequences."""
+    return packing.pack(docs, with_ids=True)
 
 
 STAGES = [
