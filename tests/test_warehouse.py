@@ -5,10 +5,11 @@ import os
 import pytest
 
 from wxetl.operators import quality
+from wxetl.operators.conform import conform_readings
 from wxetl.plans import load
 from wxetl.schemas import CLEAN_READINGS, CLEAN_STATIONS
 from wxetl.sources import clean_files
-from wxetl.sources.warehouse import Warehouse
+from wxetl.sources.warehouse import ConcurrentUpdateError, Warehouse
 from tests.conftest import assert_same_rows
 
 # Made-up stations with awkward text: commas, quotes, backslashes, line breaks, spaces.
@@ -72,6 +73,61 @@ def test_failed_load_keeps_previous_rows(spark, scratch):
     assert [r["english_name"] for r in kept if r["id"] == "01001"] == ['North Point, "Old"']
 
 
+def _table(spark, rows):
+    filled = [(2020, month, tavg, None, None, None, None, None, None, station) for station, month, tavg in rows]
+    return conform_readings(spark.createDataFrame(filled, CLEAN_READINGS))
+
+
+def _values(df):
+    return sorted((r["station_id"] or "", r["month"], float(r["tavg"])) for r in df.collect())
+
+
+def test_an_update_writes_only_the_partitions_of_its_keys(spark, scratch):
+    wh = Warehouse(spark, scratch, slices=8)
+    wh.publish({"staging_readings": _table(spark, [(f"S{i}", 1, 1.0) for i in range(40)] + [("S1", None, 5.0)] * 2)})
+    before = wh.current()["staging_readings"]
+    old = wh.read("staging_readings")
+    rows = _table(spark, [("S1", 1, 2.0), ("S1", 2, 3.0)])
+    for _ in range(2):  # the second time changes nothing
+        wh.update("staging_readings", rows, rows.select("station_id", "month"), ["station_id", "month"])
+        expected = [(f"S{i}", 1, 1.0) for i in range(40) if i != 1] + [("S1", 1, 2.0), ("S1", 2, 3.0)]
+        got = wh.read("staging_readings").filter("month is not null")
+        assert _values(got) == sorted(expected)
+        assert wh.read("staging_readings").count() == 43
+    assert len(set(before) - set(wh.current()["staging_readings"])) == 1
+    assert old.count() == 42  # the earlier version stays readable
+
+
+def test_two_updates_at_once_lose_nothing(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch, slices=8)
+    wh.publish({"staging_readings": _table(spark, [(f"S{i}", 1, 1.0) for i in range(40)])})
+
+    def update(station, value):
+        rows = _table(spark, [(station, 1, value)])
+        Warehouse(spark, scratch).update("staging_readings", rows, rows.select("station_id"), ["station_id"])
+
+    release = Warehouse._release
+    others = [("S7", 7.0)]
+
+    def overtaken(self, *args):
+        if others:  # another writer releases after this one has written, but before its release
+            update(*others.pop())
+        release(self, *args)
+
+    monkeypatch.setattr(Warehouse, "_release", overtaken)
+    slice_of = {r.station_id: r.s for r in wh.read("staging_readings").select("station_id", wh._slice_of("staging_readings", 8).alias("s")).collect()}
+    apart = next(s for s in slice_of if slice_of[s] != slice_of["S7"])
+    together = next(s for s in slice_of if slice_of[s] == slice_of["S7"] and s != "S7")
+    update(apart, 3.0)
+    got = {r["station_id"]: float(r["tavg"]) for r in wh.read("staging_readings").collect()}
+    assert (got["S7"], got[apart], len(got)) == (7.0, 3.0, 40)
+    others.append(("S7", 8.0))
+    with pytest.raises(ConcurrentUpdateError):
+        update(together, 4.0)
+    got = {r["station_id"]: float(r["tavg"]) for r in wh.read("staging_readings").collect()}
+    assert (got["S7"], got[together]) == (8.0, 1.0)
+
+
 def test_unknown_table_is_rejected_before_writing(spark, scratch):
     wh = os.path.join(scratch, "warehouse")
     with pytest.raises(ValueError):

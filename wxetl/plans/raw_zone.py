@@ -113,7 +113,7 @@ class RawZone:
         A fetch copies exactly '<id>.csv.gz' for each covered id, so other files of a
         station ('<id>.v2.csv.gz') and files of uncovered ids never enter the tables.
         """
-        return self._own_files(self.clean.rows).join(_fetched(self.stations), "station_id", "left_semi")
+        return self.own_files(self.clean.rows).join(_fetched(self.stations), "station_id", "left_semi")
 
     def refetched_rows(self) -> DataFrame:
         """Clean rows of the files that are current after a later run fetched all files again.
@@ -122,18 +122,18 @@ class RawZone:
         file of the first fetch if its new one is rejected or it is no longer requested.
         """
         requested = _fetched(S.clean_stations(tables.later_catalogue(self.spark, self.folder)))
-        renewed = self._own_files(self.later_clean.verdicts).join(requested, "station_id", "left_semi")
+        renewed = self.own_files(self.later_clean.verdicts).join(requested, "station_id", "left_semi")
         accepted = renewed.filter(F.col("reason").isNull()).select("object_key")
         new = self.later_clean.rows.join(accepted, "object_key", "left_semi")
         # Unchanged files of stations requested only now are fetched for the first time.
         unchanged = requested.join(
-            self._own_files(self.later_clean.verdicts).select("station_id"), "station_id", "left_anti"
+            self.own_files(self.later_clean.verdicts).select("station_id"), "station_id", "left_anti"
         )
         first = _fetched(self.stations).unionByName(unchanged).distinct()
-        kept = self._own_files(self.clean.rows).join(first, "station_id", "left_semi")
+        kept = self.own_files(self.clean.rows).join(first, "station_id", "left_semi")
         return kept.join(accepted, "object_key", "left_anti").unionByName(new)
 
-    def _own_files(self, rows: DataFrame) -> DataFrame:
+    def own_files(self, rows: DataFrame) -> DataFrame:
         """Only the rows about files named '<id>.csv.gz'."""
         own = F.concat(F.lit(self.prefix + "/"), readings_file_name(F.col("station_id")))
         return rows.filter(F.col("object_key") == own)

@@ -314,6 +314,25 @@ READINGS_COUNT = _with(FETCHED_TABLE_CTE + "SELECT count(*) AS n_rows FROM fetch
 
 FETCHED_READINGS_TABLE = _with(FETCHED_TABLE_CTE + "SELECT * FROM fetched")
 
+# The cleaning rules over the files renewed or added at the source since the first fetch.
+_LATER_ROWS_CTE = (
+    CLEAN_ROWS_CTE.replace("landed_objects", "later_objects").replace("reading_lines", "later_lines").replace("landed_at", "modified_at")
+)
+REPLACED_READINGS = f"""
+WITH old AS ({FETCHED_READINGS_TABLE}),
+fresh AS (
+    WITH {_LATER_ROWS_CTE}
+    SELECT {_conformed()} FROM clean_rows WHERE object_key = 'raw_readings_data/' || station_id || '.csv.gz'
+),
+replaced AS (
+    WITH {_LATER_ROWS_CTE}
+    SELECT station_id FROM verdicts
+    WHERE reason IS NULL AND object_key = 'raw_readings_data/' || station_id || '.csv.gz'
+)
+SELECT * FROM old WHERE station_id NOT IN (SELECT station_id FROM replaced)
+UNION ALL SELECT * FROM fresh
+"""
+
 INCREMENTAL_REFRESH = _with(FETCHED_TABLE_CTE + "SELECT * FROM refreshed")
 
 LATEST_STATION_READING = _with(

@@ -7,6 +7,7 @@ tests, listings, renames, marker files); data always moves through Spark tasks.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -62,6 +63,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file in one call that fails if the name is taken; False if it is."""
+    try:
+        write_text(spark, path, text)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception.getClass().getName()):
+            return False
+        raise
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
