@@ -5,11 +5,12 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxetl.functions.casts import trimmed
+from wxetl.functions.values import month_index
 from wxetl.schemas import STATION_COLUMNS, STATION_PATHS
 
 TEXT_FIELDS = {"id", "english_name", "country", "region", "timezone", "start", "end"}
@@ -211,3 +212,29 @@ def merge_versions(history: DataFrame, dimension: DataFrame, loaded_on: str) ->
     )
     merged = both.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
     return history.filter("NOT is_current").unionByName(merged)
+
+
+def readings_with_versions(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """Every reading with its station as it was described in that month.
+
+    A version counts for months whose first day lies in its validity; a station's first
+    version also counts for all months before it. Readings without a version, or without a
+    calendar month, are left out. Versions never overlap, so no reading is multiplied.
+    """
+
+    def starts(day: Column) -> Column:
+        """The first month that begins on or after a day."""
+        return F.year(day).cast("long") * 12 + F.month(day) - 1 + F.when(F.dayofmonth(day) > 1, 1).otherwise(0)
+
+    first = F.min("valid_from").over(Window.partitionBy("id")) == F.col("valid_from")
+    versions = history.filter("id is not null").select(
+        "id",
+        *TRACKED,
+        "valid_from",
+        F.when(~first, starts(F.col("valid_from"))).alias("from_month"),
+        starts(F.col("valid_to")).alias("to_month"),
+    )
+    placed = readings.filter("year is not null and month between 1 and 12")
+    month = month_index("year", "month")
+    applies = (F.col("from_month").isNull() | (month >= F.col("from_month"))) & (F.col("to_month").isNull() | (month < F.col("to_month")))
+    return placed.join(versions, (F.col("station_id") == F.col("id")) & applies).select(*readings.columns, *TRACKED, "valid_from")

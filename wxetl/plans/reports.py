@@ -8,11 +8,14 @@ loaded warehouse tables always agree on the cleaning rules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxetl.operators import analytics as A
 from wxetl.operators import changes as CH
 from wxetl.operators import conform as C
+from wxetl.operators import extremes
 from wxetl.operators import readings as R
+from wxetl.operators import regional as RG
 from wxetl.operators import stations as S
 from wxetl.operators import timeseries as TS
 from wxetl.plans import refresh
@@ -380,3 +383,24 @@ def precipitation_percentile_months(spark: SparkSession, folder: str) -> DataFra
 
 def station_break_detection(spark: SparkSession, folder: str) -> DataFrame:
     return TS.station_break_detection(RawZone.open(spark, folder).deduped)
+
+
+def interpolated_climate_grid(spark: SparkSession, folder: str) -> DataFrame:
+    zone = RawZone.open(spark, folder)
+    return RG.interpolated_climate_grid(zone.deduped, S.station_locations(zone.stations, False))
+
+
+def neighbour_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    locations = materialize(S.station_locations(RawZone.open(spark, folder).stations, False), "locations")
+    located = monthly_anomalies(spark, folder).join(locations, F.col("station_id") == F.col("id"), "left_semi")
+    return RG.neighbour_consistency_check(materialize(located, "anomalies"), locations)
+
+
+def rainfall_return_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return extremes.rainfall_return_levels(RawZone.open(spark, folder).deduped)
+
+
+def readings_with_station_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings after a later run of the batch, each with its station as it was then."""
+    readings = C.conform_readings(RawZone.open(spark, folder).refetched_rows().select(*READING_COLUMNS))
+    return S.readings_with_versions(readings, station_dimension_history(spark, folder))

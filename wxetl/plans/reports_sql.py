@@ -1024,3 +1024,59 @@ SELECT station_id, climate_class, left(climate_class, 1) AS climate_group, mat,
 )
 
 SQL_BY_REPORT["climate_classification"] = CLIMATE_CLASSIFICATION
+
+_POINTS = """
+, pts AS (SELECT id, latitude, longitude FROM (
+    SELECT DISTINCT id, latitude, longitude FROM stations
+    WHERE id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+    QUALIFY count(*) OVER (PARTITION BY id) = 1)
+"""
+
+
+def _km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """Great-circle distance in km."""
+    return (
+        f"2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
+        f" * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2))))"
+    )
+
+
+INTERPOLATED_CLIMATE_GRID = _with(
+    _POINTS
+    + f"""
+, near AS (
+    SELECT id, lat AS grid_lat, lon AS grid_lon, 1 / pow(greatest(km, 1), 2) AS w
+    FROM (SELECT p.id, la.lat, lo.lon, {_km('p.latitude', 'p.longitude', 'la.lat', 'lo.lon')} AS km
+          FROM pts p JOIN (SELECT unnest(range(-89, 90)) AS lat) la ON abs(la.lat - p.latitude) <= 1
+          CROSS JOIN (SELECT unnest(range(-180, 180)) AS lon) lo)
+    WHERE km <= 100
+), v AS (
+    SELECT station_id, year, month, {_ok('tavg')}::DOUBLE AS tavg, {_ok('prcp')}::DOUBLE AS prcp FROM deduped
+)
+SELECT n.grid_lat::INT AS grid_lat, n.grid_lon::INT AS grid_lon, v.year, v.month, count(*) AS n_stations,
+       sum(tavg * w) / sum(w) FILTER (tavg IS NOT NULL) AS tavg, sum(prcp * w) / sum(w) FILTER (prcp IS NOT NULL) AS prcp
+FROM v JOIN near n ON n.id = v.station_id WHERE tavg IS NOT NULL OR prcp IS NOT NULL
+GROUP BY ALL
+"""
+)
+
+NEIGHBOUR_CONSISTENCY_CHECK = _with(
+    _NORMALS
+    + _POINTS
+    + f"""
+, near AS (SELECT a.id, b.id AS other FROM pts a JOIN pts b ON a.id <> b.id
+           WHERE {_km('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= 100)
+SELECT a.station_id, a.year, a.month, a.anomaly, count(*) AS n_neighbours, median(b.anomaly) AS neighbour_anomaly,
+       a.anomaly - median(b.anomaly) AS difference
+FROM anomalies a JOIN near n ON n.id = a.station_id
+JOIN anomalies b ON b.station_id = n.other AND b.year = a.year AND b.month = a.month
+GROUP BY a.station_id, a.year, a.month, a.anomaly
+"""
+)
+
+SQL_BY_REPORT.update(
+    {
+        "interpolated_climate_grid": INTERPOLATED_CLIMATE_GRID,
+        "neighbour_consistency_check": NEIGHBOUR_CONSISTENCY_CHECK,
+    }
+)
