@@ -145,10 +145,14 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
 
 def _changes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, hubs = shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width)
-        changed = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(texts, hubs)]
+        changes, sizes = [], []
+        for x, y in zip(shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width)):
+            changes.append(np.setxor1d(x, y, assume_unique=True).view(np.int64))
+            sizes.append((len(x), len(y)))
+        counts = np.asarray(sizes, dtype=np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(changed, pa.list_(pa.int64()))], names=["doc_id", "hub", "changes"]
+            [batch.column(0), batch.column(1), *map(pa.array, counts.T.copy()), pa.array(changes, pa.list_(pa.int64()))],
+            names=["doc_id", "hub", "n_shingles", "n_hub", "changes"],
         )
 
 
@@ -202,7 +206,7 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     labels = connected_components(company.select(F.col("doc_id").alias("id")), links)
 
     around = materialize(_around_hubs(placed, measured, labels), "near-around")
-    crowd = _crowd_members(around)
+    crowd = _crowd_members(around, company)
     rest = _open_pairs(around.filter(F.col("crowd") <= CROWDED), crowd).union(_crowd_pairs(crowd, candidates, width))
     more = materialize(_measured(rest.distinct(), candidates, width).filter(alike).select("id_a", "id_b"), "near-more")
     if more.limit(1).count():
@@ -279,12 +283,20 @@ def _open_pairs(rows: DataFrame, crowd: DataFrame) -> DataFrame:
     )
 
 
-def _crowd_members(around: DataFrame) -> DataFrame:
-    """The members of crowded buckets that are not one component, once for each hub."""
+def _crowd_members(around: DataFrame, company: DataFrame) -> DataFrame:
+    """The members of crowded buckets that are not one component, with the hub of their crowd.
+
+    The buckets of one crowd have several hubs, mostly members of the one with the most
+    company. All members of such a bucket are put down to that hub.
+    """
     crowded = around.filter(F.col("crowd") > CROWDED)
     unsettled = crowded.filter("label <> hub_label").select("hub").distinct()
-    members = crowded.join(unsettled, "hub", "left_semi")
-    return materialize(members.select("doc_id", "hub", "n_shingles", "n_hub", "label", "hub_label").distinct(), "near-crowd")
+    members = materialize(crowded.join(unsettled, "hub", "left_semi").select("doc_id", "hub", "label").distinct(), "near-crowd")
+    ranked = members.select("hub").distinct().join(company.withColumnRenamed("doc_id", "hub"), "hub")
+    known = members.join(ranked, "hub").select(F.col("doc_id").alias("hub"), F.struct("company", "hub").alias("above"))
+    above = known.groupBy("hub").agg(F.max("above").alias("above")).join(ranked, "hub")
+    main = above.filter(F.col("above") > F.struct("company", "hub")).select("hub", F.col("above.hub").alias("main"))
+    return members.join(main, "hub", "left").select("doc_id", F.coalesce("main", "hub").alias("hub"), "label").distinct()
 
 
 def _crowd_pairs(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -293,16 +305,16 @@ def _crowd_pairs(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     Let b be linked to a, and the hub not be linked to a. Then a is farther from the hub than
     from b, so b must have made more than ``needed`` of its changes together with a.
     """
-    listed = _with_texts(crowd.select("doc_id", "hub"), texts, "doc_id", "hub").mapInArrow(
-        lambda batches: _changes(batches, width), "doc_id bigint, hub bigint, changes array<bigint>"
-    )
-    listed = materialize(listed, "near-changes")
-    needed = F.size("changes") * (100 + PERCENT) + (F.col("n_hub") - F.col("n_shingles")) * (100 - PERCENT)
+    schema = "doc_id bigint, hub bigint, n_shingles bigint, n_hub bigint, changes array<bigint>"
+    listed = _with_texts(crowd.select("doc_id", "hub"), texts, "doc_id", "hub").mapInArrow(lambda batches: _changes(batches, width), schema)
+    both, changed = F.col("n_shingles") + F.col("n_hub"), F.size("changes")
+    listed = materialize(listed.withColumn("open", (both - changed) * 100 < (both + changed) * PERCENT), "near-changes")
+    needed = changed * (100 + PERCENT) + (F.col("n_hub") - F.col("n_shingles")) * (100 - PERCENT)
     members = listed.join(crowd, ["doc_id", "hub"]).select(
         "hub",
         "doc_id",
         "label",
-        (F.col("label") != F.col("hub_label")).alias("open"),
+        "open",
         F.floor(needed / (2 * (100 + PERCENT))).alias("needed"),
         F.explode("changes").alias("change"),
     )
@@ -323,9 +335,10 @@ def _crowd_pairs(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     )
     a = shared.filter("open").alias("a")
     met = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.change") == F.col("b.change")) & (F.col("a.label") != F.col("b.label"))
+    to_hub = listed.filter("not open and doc_id <> hub").select(F.col("doc_id").alias("id_a"), F.col("hub").alias("id_b"))
     return a.join(b, met).select(
         F.least("a.doc_id", "b.doc_id").alias("id_a"), F.greatest("a.doc_id", "b.doc_id").alias("id_b")
-    )
+    ).union(to_hub)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
