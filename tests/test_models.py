@@ -37,6 +37,16 @@ def test_least_squares_matches_numpy(spark):
     assert len(preds) == 20
 
 
+def test_one_wrong_year_does_not_hide_the_other_stations(spark):
+    rows = [(2020 + (m > 12), (m - 1) % 12 + 1, 5.0, None, None, 1.0, None, None, None, s) for s in "abcd" for m in range(1, 16 - (s == "d"))]
+    rows.append((2921, 3, 5.0, None, None, 1.0, None, None, None, "c"))
+    deduped = spark.createDataFrame(rows, CLEAN_READINGS)
+    got = {r.station_id: (r.year, r.month) for r in models.next_month_forecast(deduped).collect()}
+    assert got == {s: (2021, 4) for s in "abcd"}
+    behind = {r.station_id: r.months_behind for r in timeseries.station_reporting_latency(deduped).collect()}
+    assert behind == {"a": 0, "b": 0, "c": 0, "d": 1}
+
+
 def test_forecast_beats_climatology_free_guess_on_held_out_month(spark):
     def tavg(y, m):
         return 10 + 10 * math.sin((m - 4) / 12 * 2 * math.pi) + 0.02 * (y - 1990)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxetl.functions.values import counted, index_month, index_year, month_index, value_or_null
+from wxetl.operators.timeseries import newest_month
 
 
 # Least-squares imputation of tavg from tmin and tmax
@@ -213,17 +214,18 @@ def next_month_forecast(
 
     tavg: the station's mean tavg for the target calendar month plus ``persistence``
     times its mean anomaly over its last ``recent_months`` months; prcp: the station's
-    mean prcp for the target calendar month. A station is active when its latest month
-    lies within ``active_within`` months of the latest month in the data.
+    mean prcp for the target calendar month. The next month is the same for all stations: the
+    one after that in which most of them last reported; readings dated later don't count. A
+    station is active when its latest month lies within ``active_within`` months of it.
     """
-    rows = deduped.withColumn("_idx", month_index("year", "month"))
+    newest = newest_month(deduped)
+    rows = deduped.withColumn("_idx", month_index("year", "month")).filter(F.col("_idx") <= F.lit(newest))
     clim = rows.groupBy("station_id", "month").agg(
         F.avg(value_or_null("tavg").cast("double")).alias("clim_tavg"),
         F.avg(value_or_null("prcp").cast("double")).alias("clim_prcp"),
         F.count(value_or_null("tavg")).alias("n_years"),
     )
     latest = rows.groupBy("station_id").agg(F.max("_idx").alias("_last"))
-    newest = latest.agg(F.max("_last")).first()[0]
     if newest is None:
         return deduped.sparkSession.createDataFrame(
             [], "station_id string, year int, month int, tavg_forecast double, prcp_forecast double, n_years long"
@@ -238,8 +240,8 @@ def next_month_forecast(
     )
     target = active.select(
         "station_id",
-        index_year(F.col("_last") + 1).alias("year"),
-        index_month(F.col("_last") + 1).alias("month"),
+        index_year(F.lit(newest + 1)).alias("year"),
+        index_month(F.lit(newest + 1)).alias("month"),
     )
     joined = target.join(clim, ["station_id", "month"], "left").join(recent, "station_id", "left")
     return joined.select(

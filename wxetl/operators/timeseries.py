@@ -246,11 +246,21 @@ def country_annual_anomaly(deduped: DataFrame, countries: DataFrame) -> DataFram
     )
 
 
+def newest_month(deduped: DataFrame) -> int | None:
+    """The index of the month in which most stations last reported, the later one on a tie.
+
+    A reading with a wrong year far ahead would make a bad measure of what is new.
+    """
+    last = deduped.groupBy("station_id").agg(F.max(month_index("year", "month")).alias("last"))
+    most = last.groupBy("last").agg(F.count(F.lit(1)).alias("n")).agg(F.max(F.struct("n", "last")).alias("most"))
+    return most.select("most.last").first()[0]
+
+
 def station_reporting_latency(deduped: DataFrame) -> DataFrame:
-    """Each station's latest month and how many months it trails the newest month of any
-    station, to spot stations that stopped reporting."""
+    """Each station's latest month and how many months it trails the newest month of most
+    stations (0 if it is ahead), to spot stations that stopped reporting."""
     last = deduped.groupBy("station_id").agg(F.max(month_index("year", "month")).alias("_last"))
-    newest = last.agg(F.max("_last")).first()[0]
+    newest = newest_month(deduped)
     if newest is None:
         return last.select("station_id", F.lit(None).cast("int").alias("last_year"),
                            F.lit(None).cast("int").alias("last_month"), F.lit(None).cast("int").alias("months_behind"))
@@ -258,7 +268,7 @@ def station_reporting_latency(deduped: DataFrame) -> DataFrame:
         "station_id",
         index_year(F.col("_last")).alias("last_year"),
         index_month(F.col("_last")).alias("last_month"),
-        (F.lit(newest) - F.col("_last")).cast("int").alias("months_behind"),
+        F.greatest(F.lit(newest) - F.col("_last"), F.lit(0)).cast("int").alias("months_behind"),
     )
 
 

@@ -371,9 +371,11 @@ SQL_BY_REPORT = {
 
 STATION_REPORTING_LATENCY = _with(
     """
+, last AS (SELECT station_id, max(year * 12 + month - 1) AS last_idx FROM deduped GROUP BY 1)
 SELECT station_id, (last_idx // 12)::INT AS last_year, (last_idx % 12 + 1)::INT AS last_month,
-       ((SELECT max(year * 12 + month - 1) FROM deduped) - last_idx)::INT AS months_behind
-FROM (SELECT station_id, max(year * 12 + month - 1) AS last_idx FROM deduped GROUP BY 1)
+       greatest((SELECT last_idx FROM last GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1) - last_idx, 0)::INT
+           AS months_behind
+FROM last
 """
 )
 
@@ -958,20 +960,21 @@ GROUP BY a.station_id, a.year, a.month, a.prcp
 
 NEXT_MONTH_FORECAST = _with(
     f"""
-, r AS (SELECT *, year * 12 + month - 1 AS idx FROM deduped)
+, ends AS (SELECT max(year * 12 + month - 1) AS last FROM deduped GROUP BY station_id)
+, newest AS (SELECT last AS now FROM ends GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1)
+, r AS (SELECT d.*, year * 12 + month - 1 AS idx, now FROM deduped d, newest WHERE year * 12 + month - 1 <= now)
 , clim AS (SELECT station_id, month, avg({_ok('tavg')}::DOUBLE) AS clim_tavg,
                   avg({_ok('prcp')}::DOUBLE) AS clim_prcp, count({_ok('tavg')}) AS n_years
            FROM r GROUP BY 1, 2)
-, latest AS (SELECT station_id, max(idx) AS last FROM r GROUP BY 1)
-, active AS (SELECT * FROM latest WHERE last >= (SELECT max(last) FROM latest) - 11)
+, active AS (SELECT station_id, now, max(idx) AS last FROM r GROUP BY 1, 2 HAVING max(idx) >= now - 11)
 , recent AS (SELECT r.station_id, avg({_ok('r.tavg')}::DOUBLE - c.clim_tavg) AS anom
              FROM r JOIN active a USING (station_id) JOIN clim c USING (station_id, month)
              WHERE r.idx > a.last - 3 GROUP BY 1)
-SELECT a.station_id, ((a.last + 1) // 12)::INT AS year, ((a.last + 1) % 12 + 1)::INT AS month,
+SELECT a.station_id, ((now + 1) // 12)::INT AS year, ((now + 1) % 12 + 1)::INT AS month,
        c.clim_tavg + 0.5 * coalesce(rc.anom, 0.0) AS tavg_forecast, c.clim_prcp AS prcp_forecast,
        coalesce(c.n_years, 0) AS n_years
 FROM active a
-LEFT JOIN clim c ON c.station_id = a.station_id AND c.month = (a.last + 1) % 12 + 1
+LEFT JOIN clim c ON c.station_id = a.station_id AND c.month = (now + 1) % 12 + 1
 LEFT JOIN recent rc ON rc.station_id = a.station_id
 """
 )
