@@ -323,18 +323,14 @@ def _crowd_pairs(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         F.count(F.lit(1)).alias("makers"), F.min("label").alias("least"), F.max("label").alias("most"), F.bool_or("open").alias("opened")
     )
     shared = materialize(members.join(common.filter("opened and least <> most"), ["hub", "change"]), "near-shared-changes")
-    # Of its shared changes a member can miss all but ``needed``, so one of the others must meet.
+    # Of its shared changes a member can miss all but ``needed``, so one of the others must
+    # meet. If the hub is linked to neither of two members, that holds for both of them.
     enough = shared.groupBy("hub", "doc_id").agg(F.count(F.lit(1)).alias("n_shared"))
     rarest = Window.partitionBy("hub", "doc_id").orderBy("makers", "change")
-    b = (
-        shared.join(enough, ["hub", "doc_id"])
-        .filter("n_shared > needed")
-        .withColumn("rarity", F.row_number().over(rarest))
-        .filter("rarity <= n_shared - needed")
-        .alias("b")
-    )
-    a = shared.filter("open").alias("a")
+    ranked = shared.join(enough, ["hub", "doc_id"]).withColumn("first", F.row_number().over(rarest) <= F.col("n_shared") - F.col("needed"))
+    a, b = ranked.filter("open").alias("a"), ranked.filter("first").alias("b")
     met = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.change") == F.col("b.change")) & (F.col("a.label") != F.col("b.label"))
+    met &= F.col("a.first") | ~F.col("b.open")
     to_hub = listed.filter("not open and doc_id <> hub").select(F.col("doc_id").alias("id_a"), F.col("hub").alias("id_b"))
     return a.join(b, met).select(
         F.least("a.doc_id", "b.doc_id").alias("id_a"), F.greatest("a.doc_id", "b.doc_id").alias("id_b")
