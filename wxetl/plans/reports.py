@@ -17,6 +17,7 @@ from wxetl.operators import extremes
 from wxetl.operators import readings as R
 from wxetl.operators import regional as RG
 from wxetl.operators import stations as S
+from wxetl.operators import summaries
 from wxetl.operators import timeseries as TS
 from wxetl.plans import refresh
 from wxetl.plans.raw_zone import RawZone
@@ -94,6 +95,12 @@ def station_dimension_current(spark: SparkSession, folder: str) -> DataFrame:
     return S.station_dimension_current(RawZone.open(spark, folder).stations)
 
 
+def station_factsheets(spark: SparkSession, folder: str) -> DataFrame:
+    zone = RawZone.open(spark, folder)
+    dimension = S.station_dimension_current(zone.stations)
+    return summaries.station_factsheets(dimension, zone.deduped, TS.station_monthly_normals(zone.deduped))
+
+
 def station_dimension_history(
     spark: SparkSession, folder: str, first_on: str = "2026-12-01", later_on: str = "2027-02-01"
 ) -> DataFrame:

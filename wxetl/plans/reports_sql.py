@@ -1083,3 +1083,41 @@ SQL_BY_REPORT.update(
         "neighbour_consistency_check": NEIGHBOUR_CONSISTENCY_CHECK,
     }
 )
+
+REFRESHED_COUNTRY_SUMMARY = _with(
+    FETCHED_TABLE_CTE
+    + """
+SELECT c.country, r.year, count(DISTINCT r.station_id) AS n_stations, count(*) AS n_months,
+       avg(r.tavg::DOUBLE) AS avg_tavg, min(r.tmin) AS min_tmin, max(r.tmax) AS max_tmax,
+       sum(r.prcp::DOUBLE) AS total_prcp
+FROM refreshed r JOIN countries c ON r.station_id = c.id
+GROUP BY c.country, r.year
+"""
+)
+
+STATION_FACTSHEETS = (
+    STATION_MONTHLY_NORMALS.replace("\nSELECT station_id, month,", ", normals AS (SELECT station_id, month,", 1)
+    + f"""),
+annual AS (
+    SELECT station_id, CASE WHEN count(normal_tavg) = 12 THEN avg(normal_tavg) END AS annual_tavg,
+           CASE WHEN count(normal_prcp) = 12 THEN sum(normal_prcp) END AS annual_prcp
+    FROM normals GROUP BY 1
+),
+highs AS (
+    SELECT station_id, tmax, year, month FROM deduped WHERE {_ok('tmax')} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY tmax DESC, year, month) = 1
+),
+lows AS (
+    SELECT station_id, tmin, year, month FROM deduped WHERE {_ok('tmin')} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY tmin, year, month) = 1
+),
+periods AS (SELECT station_id, count(*) AS n, min(year) AS first, max(year) AS last FROM deduped GROUP BY 1),
+dimension AS ({STATION_DIMENSION_CURRENT.removeprefix("WITH " + CLEAN_ROWS_CTE)})
+SELECT d.id, english_name, country, region, latitude, longitude, elevation, timezone,
+       coalesce(p.n, 0) AS n_months, p.first AS first_year, p.last AS last_year, annual_tavg, annual_prcp,
+       h.tmax AS record_high, h.year AS high_year, h.month AS high_month,
+       l.tmin AS record_low, l.year AS low_year, l.month AS low_month
+FROM dimension d LEFT JOIN periods p ON p.station_id = d.id LEFT JOIN annual a ON a.station_id = d.id
+LEFT JOIN highs h ON h.station_id = d.id LEFT JOIN lows l ON l.station_id = d.id
+"""
+)

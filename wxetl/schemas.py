@@ -100,6 +100,34 @@ READINGS_TABLE = T.StructType(
         for f in CLEAN_READINGS.fields
     ]
 )
+# Sums of each station's year, and the summary of each country's year that is made of them.
+SUM_DECIMAL = T.DecimalType(28, 2)
+STATION_YEARS_TABLE = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("n_months", T.LongType()),
+        T.StructField("sum_tavg", SUM_DECIMAL),
+        T.StructField("n_tavg", T.LongType()),
+        T.StructField("min_tmin", MEASURE_DECIMAL),
+        T.StructField("max_tmax", MEASURE_DECIMAL),
+        T.StructField("sum_prcp", SUM_DECIMAL),
+    ]
+)
+COUNTRY_YEARS_TABLE = T.StructType(
+    [
+        T.StructField("country_year", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("n_stations", T.LongType()),
+        T.StructField("n_months", T.LongType()),
+        T.StructField("avg_tavg", T.DoubleType()),
+        T.StructField("min_tmin", MEASURE_DECIMAL),
+        T.StructField("max_tmax", MEASURE_DECIMAL),
+        T.StructField("total_prcp", T.DoubleType()),
+    ]
+)
+
 # Warehouse dimension table: every column is bounded text.
 STATIONS_TABLE = T.StructType([T.StructField(c, T.StringType()) for c in STATION_COLUMNS])
 
