@@ -1121,3 +1121,32 @@ FROM dimension d LEFT JOIN periods p ON p.station_id = d.id LEFT JOIN annual a O
 LEFT JOIN highs h ON h.station_id = d.id LEFT JOIN lows l ON l.station_id = d.id
 """
 )
+
+# A run at seven takes what arrived since the run before.
+DAILY_REFRESH_RUNS = _with(
+    FETCHED_TABLE_CTE
+    + """
+, objects AS (
+    SELECT DISTINCT object_key,
+           date_trunc('day', (delivered_at AT TIME ZONE 'UTC') - INTERVAL 7 HOUR - INTERVAL 1 MICROSECOND)
+               + INTERVAL 31 HOUR AS run_at
+    FROM update_lines
+),
+runs AS (SELECT unnest(generate_series(min(run_at), max(run_at), INTERVAL 1 DAY)) AS run_at FROM objects),
+batches AS (
+    SELECT DISTINCT o.run_at, d.station_id, d.year, d.month
+    FROM delivery_rows d JOIN objects o USING (object_key) WHERE d.year IS NOT NULL AND d.month IS NOT NULL
+),
+held AS (SELECT station_id, year, month, count(*) AS n FROM fetched GROUP BY ALL),
+known AS (
+    SELECT b.*, h.n, row_number() OVER (PARTITION BY b.station_id, b.year, b.month ORDER BY run_at) = 1 AS is_first
+    FROM batches b LEFT JOIN held h USING (station_id, year, month)
+)
+SELECT run_at, (SELECT count(*) FROM objects o WHERE o.run_at = r.run_at) AS n_objects,
+       (SELECT count(*) FROM known k WHERE k.run_at = r.run_at AND is_first AND n IS NULL) AS n_added,
+       (SELECT count(*) FROM known k WHERE k.run_at = r.run_at AND NOT (is_first AND n IS NULL)) AS n_replaced,
+       (SELECT count(*) FROM fetched)
+           + (SELECT coalesce(sum(1 - coalesce(n, 0)), 0) FROM known k WHERE k.run_at <= r.run_at AND is_first)::BIGINT AS n_rows
+FROM runs r
+"""
+)

@@ -128,6 +128,12 @@ COUNTRY_YEARS_TABLE = T.StructType(
     ]
 )
 
+# One line for each scheduled refresh of the readings table.
+REFRESH_RUNS_TABLE = T.StructType(
+    [T.StructField("run_at", T.TimestampType())]
+    + [T.StructField(c, T.LongType()) for c in ("n_objects", "n_added", "n_replaced", "n_rows")]
+)
+
 # Warehouse dimension table: every column is bounded text.
 STATIONS_TABLE = T.StructType([T.StructField(c, T.StringType()) for c in STATION_COLUMNS])
 
