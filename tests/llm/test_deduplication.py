@@ -132,6 +132,19 @@ def test_no_link_is_lost_at_the_border_inside_a_crowd(spark):
     assert {i: r.component_id for i, r in got.items()} == roots
 
 
+def test_parities_never_tell_linked_members_apart():
+    rng = np.random.default_rng(9)
+    for size, wanted in ((30, 0), (2000, 0), (2049, 1), (20_000, 4)):
+        halvings = near_dedup._halvings(size)
+        assert halvings == wanted
+        for apart in (0, 1, size // 9, size // 5):
+            both, own = (rng.integers(0, 1 << 64, n, dtype=np.uint64) for n in (size // 3, apart))
+            a, b = (np.concatenate([both, own[i::2]]) for i in (0, 1))
+            differing = near_dedup.parities(a, halvings) ^ near_dedup.parities(b, halvings)
+            expected = apart / 2**halvings
+            assert sum(int(x).bit_count() for x in differing.view(np.uint64)) <= expected + (6 * expected**0.5 if halvings else 0)
+
+
 def test_repeated_bytes_match_every_window(spark):
     texts = odd_texts()[:-1]
     raw = {i: (t or "").encode() for i, t in texts}

@@ -22,7 +22,12 @@ Buckets are never expanded into all their pairs:
   Whoever is linked to a member that the hub is not linked to must share nearly half of its
   own changes with it, and versions edited by different hands share few. Members without
   enough shared changes drop out, and the others are compared only where their rarest shared
-  changes meet. This loses no link either.
+  changes meet. This loses no link either;
+- two members of one hub differ in exactly the changes that only one of them made. Each keeps
+  the parity of its changes in 1,024 cells, and the cells in which two parities differ bound
+  that number from below, so most pairs that are too far apart never reach their texts. Around
+  hubs of more than 2,048 shingles only a part of the changes is counted, with a margin of six
+  standard deviations.
 
 Results for odd rows: a null or empty text has no shingles and links with nothing, not even
 with other empty texts; a text with too few words is a set of its whole
@@ -59,6 +64,10 @@ CROWDED = 30
 LACKS = ["lacks0", "lacks1", "lacks2", "lacks3"]
 ADDS = ["adds0", "adds1", "adds2", "adds3"]
 
+# Parities of the number of changes in 1,024 cells, and the hub size up to which all changes count.
+PARITIES = [f"parity{i}" for i in range(16)]
+ALL_COUNTED = 2048
+
 _PERMUTATIONS = BANDS * ROWS // 2
 _rng = np.random.default_rng(77)
 _FLIP = _rng.integers(0, 1 << 32, (_PERMUTATIONS, 1), dtype=np.uint32)
@@ -143,16 +152,37 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         )
 
 
+def _halvings(n_hub: int) -> int:
+    """How often the counted part of the changes is halved around a hub of this size."""
+    return max((n_hub - 1) // ALL_COUNTED, 0).bit_length()
+
+
+def parities(changes: np.ndarray, halvings: int) -> np.ndarray:
+    """In which of 1,024 cells an odd number of the counted changes lies, as sixteen 64-bit masks."""
+    counted = changes[changes & np.uint64((1 << halvings) - 1) == 0]
+    odd = np.bincount((counted >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _changes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        changes, sizes = [], []
+        changes, sizes, masks = [], [], []
         for x, y in zip(shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width)):
-            changes.append(np.setxor1d(x, y, assume_unique=True).view(np.int64))
-            sizes.append((len(x), len(y)))
-        counts = np.asarray(sizes, dtype=np.int64).reshape(-1, 2)
+            changed = np.setxor1d(x, y, assume_unique=True)
+            changes.append(changed.view(np.int64))
+            sizes.append((len(x), len(y), _halvings(len(y))))
+            masks.append(parities(changed, _halvings(len(y))))
+        counts = np.asarray(sizes, dtype=np.int64).reshape(-1, 3)
+        cells = np.asarray(masks, dtype=np.int64).reshape(-1, len(PARITIES))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *map(pa.array, counts.T.copy()), pa.array(changes, pa.list_(pa.int64()))],
-            names=["doc_id", "hub", "n_shingles", "n_hub", "changes"],
+            [
+                batch.column(0),
+                batch.column(1),
+                *map(pa.array, counts.T.copy()),
+                *map(pa.array, cells.T.copy()),
+                pa.array(changes, pa.list_(pa.int64())),
+            ],
+            names=["doc_id", "hub", "n_shingles", "n_hub", "halvings", *PARITIES, "changes"],
         )
 
 
@@ -299,13 +329,23 @@ def _crowd_members(around: DataFrame, company: DataFrame) -> DataFrame:
     return members.join(main, "hub", "left").select("doc_id", F.coalesce("main", "hub").alias("hub"), "label").distinct()
 
 
+def _near_enough() -> Column:
+    """Whether members ``a`` and ``b`` of one hub may be linked, by the parities of their changes."""
+    apart = reduce(add, [F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in PARITIES])
+    both = F.col("a.n_shingles") + F.col("b.n_shingles")
+    allowed = both * (100 - PERCENT) / (100 + PERCENT) / F.pow(F.lit(2.0), F.col("a.halvings"))
+    margin = F.when(F.col("a.halvings") > 0, 6 * F.sqrt(allowed)).otherwise(1e-6)
+    return apart <= allowed + margin
+
+
 def _crowd_pairs(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Pairs of members of one hub that share enough changes to be linked.
 
     Let b be linked to a, and the hub not be linked to a. Then a is farther from the hub than
     from b, so b must have made more than ``needed`` of its changes together with a.
     """
-    schema = "doc_id bigint, hub bigint, n_shingles bigint, n_hub bigint, changes array<bigint>"
+    numbers = ["doc_id", "hub", "n_shingles", "n_hub", "halvings", *PARITIES]
+    schema = ", ".join(f"{c} bigint" for c in numbers) + ", changes array<bigint>"
     listed = _with_texts(crowd.select("doc_id", "hub"), texts, "doc_id", "hub").mapInArrow(lambda batches: _changes(batches, width), schema)
     both, changed = F.col("n_shingles") + F.col("n_hub"), F.size("changes")
     listed = materialize(listed.withColumn("open", (both - changed) * 100 < (both + changed) * PERCENT), "near-changes")
@@ -328,9 +368,10 @@ def _crowd_pairs(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     enough = shared.groupBy("hub", "doc_id").agg(F.count(F.lit(1)).alias("n_shared"))
     rarest = Window.partitionBy("hub", "doc_id").orderBy("makers", "change")
     ranked = shared.join(enough, ["hub", "doc_id"]).withColumn("first", F.row_number().over(rarest) <= F.col("n_shared") - F.col("needed"))
+    ranked = ranked.filter("open or first").join(listed.select("hub", "doc_id", "n_shingles", "halvings", *PARITIES), ["hub", "doc_id"])
     a, b = ranked.filter("open").alias("a"), ranked.filter("first").alias("b")
     met = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.change") == F.col("b.change")) & (F.col("a.label") != F.col("b.label"))
-    met &= F.col("a.first") | ~F.col("b.open")
+    met &= (F.col("a.first") | ~F.col("b.open")) & _near_enough()
     to_hub = listed.filter("not open and doc_id <> hub").select(F.col("doc_id").alias("id_a"), F.col("hub").alias("id_b"))
     return a.join(b, met).select(
         F.least("a.doc_id", "b.doc_id").alias("id_a"), F.greatest("a.doc_id", "b.doc_id").alias("id_b")
