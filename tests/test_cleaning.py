@@ -93,8 +93,7 @@ def test_files_give_the_same_rows_as_tables(spark, scratch):
         data = "".join(x + "\n" for x in ls).encode()
         with open(os.path.join(folder, key.split("/")[-1]), "wb") as out:
             out.write(gzip.compress(data) if enc else data)
-    file_listing = raw_files.listing(spark, folder, "raw_readings_data")
-    file_lines = raw_files.lines(spark, folder, "raw_readings_data")
+    file_listing, file_lines = raw_files.scan(raw_files.stored_files(spark, folder), "raw_readings_data")
     got = R.clean_readings(file_listing, file_lines)
     assert sorted(map(tuple, got.readings.collect()), key=str) == sorted(map(tuple, expected), key=str)
     reasons = {r["object_key"]: r["reason"] for r in got.rejected.collect()}

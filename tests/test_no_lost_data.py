@@ -5,7 +5,9 @@ import gzip
 import io
 import threading
 
+import pytest
 
+from wxetl.operators import readings as R
 from wxetl.plans.raw_zone import RawZone
 from wxetl.sources import clean_files, raw_files
 from wxetl.sources.warehouse import Warehouse
@@ -24,11 +26,29 @@ def test_only_files_that_decompress_to_their_end_are_gzip(spark, scratch):
         "nothing": (b"", False),
     }
     for name, (data, good) in cases.items():
-        assert raw_files.is_whole_gzip(io.BytesIO(data), chunk=777) == good, name
+        assert (None not in raw_files.gzip_lines(io.BytesIO(data), at_once=777)) == good, name
         with open(f"{scratch}/{name}.csv.gz", "wb") as f:
             f.write(data)
-    listed = {r.object_key: r.content_encoding for r in raw_files.listing(spark, scratch, "raw").collect()}
+    listing, lines = raw_files.scan(raw_files.stored_files(spark, scratch), "raw")
+    listed = {r.object_key: r.content_encoding for r in listing.collect()}
+    assert set(listed) == {f"raw/{name}.csv.gz" for name in cases}
     assert {k for k, v in listed.items() if v == "gzip"} == {"raw/whole.csv.gz", "raw/two.csv.gz"}
+    clean = R.clean_readings(listing, lines, "raw")
+    assert clean.readings.count() == 20000 + 20001
+    assert {r.object_key: r.reason for r in clean.rejected.collect()} == {
+        f"raw/{name}.csv.gz": "not_gzip" for name, (_, good) in cases.items() if not good
+    }
+
+
+def test_a_storage_error_is_no_verdict_on_the_file():
+    class Failing(io.BytesIO):
+        def read(self, size=-1):
+            if self.tell() > 0:
+                raise OSError("made-up fault of the storage")
+            return super().read(min(size, 100))
+
+    with pytest.raises(OSError, match="made-up fault"):
+        list(raw_files.gzip_lines(Failing(gzip.compress(bytes(range(256)) * 50))))
 
 
 def test_spaces_around_station_ids_survive(spark, scratch):

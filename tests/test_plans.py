@@ -39,8 +39,7 @@ def _write_files(folder, n):
 def _jobs_for(spark, folder, group):
     sc = spark.sparkContext
     sc.setJobGroup(group, group)
-    listing = raw_files.listing(spark, folder, "raw_readings_data")
-    lines = raw_files.lines(spark, folder, "raw_readings_data")
+    listing, lines = raw_files.scan(raw_files.stored_files(spark, folder), "raw_readings_data")
     n = R.clean_readings(listing, lines).readings.count()
     sc.setJobGroup("other", "other")
     return n, len(sc.statusTracker().getJobIdsForGroup(group))
