@@ -44,6 +44,18 @@ def test_readings_csv_round_trip_both_layouts(spark, scratch):
     assert {r[0] for r in back.select("station_id").collect()} == {"01001", "00002", "A"}
 
 
+def test_station_files_of_a_task_that_runs_again_are_replaced(spark, scratch):
+    # Ids made up for the test: one needs escaping, one looks like a number.
+    rows = spark.createDataFrame([("a:b", "2020,1"), ("a:b", "2020,2"), ("007", "2020,1")], "station_id string, line string")
+    write = clean_files._write_station_files(scratch)
+    for _ in range(2):
+        assert rows.coalesce(1).mapInArrow(write, "station_id string").count() == 2
+    assert sorted(os.listdir(scratch)) == ["station=007", "station=a%3Ab"]
+    assert os.listdir(f"{scratch}/station=a%3Ab") == ["part-00000.csv"]
+    with open(f"{scratch}/station=a%3Ab/part-00000.csv") as file:
+        assert file.read().splitlines()[1:] == ["2020,1", "2020,2"]
+
+
 def test_load_is_idempotent_and_rounds_half_away_from_zero(spark, scratch):
     df = spark.createDataFrame(READINGS, CLEAN_READINGS)
     clean_root = os.path.join(scratch, "readings")
