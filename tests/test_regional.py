@@ -68,6 +68,22 @@ def test_neighbours_share_a_month_and_a_region(spark, locations):
     assert all(got[k] == pytest.approx(want[k]) for k in got)
 
 
+def test_neighbours_meet_across_tiles_without_a_join_of_pairs(spark):
+    rng = random.Random(5)
+    centres = [(89.5, 10.0), (-89.9, 0.0), (0.0, 179.9), (60.0, -179.95), (0.0, 0.0)]
+    places = {f"S{i}": (max(-90.0, min(90.0, lat + rng.uniform(-1, 1))), (lon + rng.uniform(-2, 2) + 180) % 360 - 180)
+              for i, (lat, lon) in enumerate(centres * 12)}
+    locations = spark.createDataFrame([(s, *at) for s, at in places.items()], "id string, latitude double, longitude double")
+    rows = [(s, 2000, m, float(i * m)) for i, s in enumerate(places) for m in (1, 2)]
+    checked = regional.neighbour_consistency_check(
+        spark.createDataFrame(rows, "station_id string, year int, month int, anomaly double"), locations
+    )
+    want = {s: n for s in places if (n := sum(o != s and km(places[s], places[o]) <= 100 for o in places))}
+    assert {r.station_id: r.n_neighbours for r in checked.collect()} == want and len(want) > 20
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+
+
 def yearly(station, maxima):
     return [(1900 + y, m, None, None, None, x if m == 7 else 0.0, None, None, None, station) for y, x in enumerate(maxima) for m in range(1, 13)]
 
