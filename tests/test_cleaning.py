@@ -173,3 +173,12 @@ def test_duplicate_station_names(spark):
     )
     got = [(r.country, r.name_key, r.n_ids, list(r.ids)) for r in duplicate_station_names(df).collect()]
     assert got == [("FR", "café nord", 3, ["A1", "A2", "A3"])]
+
+
+def test_deduplication_sorts_only_what_was_dealt_to_a_task(spark):
+    rows = spark.range(4).selectExpr(
+        "string(id) station_id", "2000 + int(id) year", "int(id) month", *[f"float(id) {c}" for c in ("tavg", "tmin", "tmax", "prcp", "wspd", "pres")],
+        "1 tsun", "'k' object_key", "id line_no",
+    )
+    plan = R.dedupe_readings(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
