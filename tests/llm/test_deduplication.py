@@ -113,6 +113,29 @@ def test_versions_too_far_from_their_page_are_not_all_compared(spark, monkeypatc
     assert sum(met) < 100 * len(texts)
 
 
+def test_members_of_a_crowd_keep_their_shared_changes_in_one_row(spark, monkeypatch):
+    rng = random.Random(4)
+    page = [f"w{i}" for i in range(300)]
+    edits = [[(rng.randrange(300), f"e{rng.randrange(9)}") for _ in range(30)] for _ in range(40)]
+    texts = [(0, " ".join(page))]
+    for i in range(1, 121):
+        words = list(page)
+        for at, word in rng.choice(edits) + rng.choice(edits)[:5]:
+            words[at] = word
+        texts.append((i, " ".join(words)))
+    rows, materialize = {}, near_dedup.materialize
+
+    def counted(df, name="stage"):
+        kept = materialize(df, name)
+        rows[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(near_dedup, "materialize", counted)
+    got = by_id(near_dedup.near_duplicates(frame(spark, texts), width=2))
+    assert {i: r.component_id for i, r in got.items()} == components({i: shingles(t, 2) for i, t in texts})
+    assert 0 < rows["near-shared-changes"] <= rows["near-changes"]
+
+
 def test_no_link_is_lost_at_the_border_inside_a_crowd(spark):
     rng = random.Random(8)
     page = [f"w{i}" for i in range(400)]

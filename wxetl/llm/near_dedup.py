@@ -44,7 +44,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxetl.llm.selection import rows_of
@@ -350,25 +350,20 @@ def _crowd_pairs(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     both, changed = F.col("n_shingles") + F.col("n_hub"), F.size("changes")
     listed = materialize(listed.withColumn("open", (both - changed) * 100 < (both + changed) * PERCENT), "near-changes")
     needed = changed * (100 + PERCENT) + (F.col("n_hub") - F.col("n_shingles")) * (100 - PERCENT)
-    members = listed.join(crowd, ["doc_id", "hub"]).select(
-        "hub",
-        "doc_id",
-        "label",
-        "open",
-        F.floor(needed / (2 * (100 + PERCENT))).alias("needed"),
-        F.explode("changes").alias("change"),
-    )
+    members = listed.join(crowd, ["doc_id", "hub"]).withColumn("needed", F.floor(needed / (2 * (100 + PERCENT))))
+    made = members.select("hub", "doc_id", "label", "open", F.explode("changes").alias("change"))
     # Changes made by one component only tell nothing.
-    common = members.groupBy("hub", "change").agg(
+    common = made.groupBy("hub", "change").agg(
         F.count(F.lit(1)).alias("makers"), F.min("label").alias("least"), F.max("label").alias("most"), F.bool_or("open").alias("opened")
     )
-    shared = materialize(members.join(common.filter("opened and least <> most"), ["hub", "change"]), "near-shared-changes")
+    shared = made.join(common.filter("opened and least <> most"), ["hub", "change"])
+    # A member's shared changes stay in one row, the rarest first, until members meet.
+    rarest = shared.groupBy("hub", "doc_id").agg(F.sort_array(F.collect_list(F.struct("makers", "change"))).alias("shared"))
+    placed = materialize(members.drop("changes").join(rarest, ["hub", "doc_id"]), "near-shared-changes")
     # Of its shared changes a member can miss all but ``needed``, so one of the others must
     # meet. If the hub is linked to neither of two members, that holds for both of them.
-    enough = shared.groupBy("hub", "doc_id").agg(F.count(F.lit(1)).alias("n_shared"))
-    rarest = Window.partitionBy("hub", "doc_id").orderBy("makers", "change")
-    ranked = shared.join(enough, ["hub", "doc_id"]).withColumn("first", F.row_number().over(rarest) <= F.col("n_shared") - F.col("needed"))
-    ranked = ranked.filter("open or first").join(listed.select("hub", "doc_id", "n_shingles", "halvings", *PARITIES), ["hub", "doc_id"])
+    ranked = placed.select("*", F.posexplode("shared.change").alias("rank", "change"))
+    ranked = ranked.withColumn("first", F.col("rank") < F.size("shared") - F.col("needed")).drop("shared")
     a, b = ranked.filter("open").alias("a"), ranked.filter("first").alias("b")
     met = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.change") == F.col("b.change")) & (F.col("a.label") != F.col("b.label"))
     met &= (F.col("a.first") | ~F.col("b.open")) & _near_enough()
