@@ -4,6 +4,7 @@ plan, pushed-down filters, and a job count that does not grow with the number of
 import gzip
 import os
 
+from wxetl.operators import spatial
 from wxetl.operators import readings as R
 from wxetl.plans import reports
 from wxetl.plans.raw_zone import RawZone
@@ -52,3 +53,17 @@ def test_job_count_does_not_grow_with_files(spark, scratch):
     n_many, jobs_many = _jobs_for(spark, os.path.join(scratch, "many"), "many-files")
     assert (n_few, n_many) == (3, 40)
     assert jobs_many == jobs_few
+
+
+def test_clusters_send_no_labels_to_the_driver(spark, monkeypatch):
+    plans, materialize = [], spatial.materialize
+
+    def planned(df, name="stage"):
+        plans.append(_plan(df))
+        return materialize(df, name)
+
+    monkeypatch.setattr(spatial, "materialize", planned)
+    places = spark.createDataFrame([("a", 0.0, 0.0), ("b", 0.0, 0.1), ("c", 5.0, 0.0)], "id string, latitude double, longitude double")
+    clusters = spatial.station_clusters(places)
+    assert not any("Broadcast" in plan for plan in [*plans, _plan(clusters)])
+    assert {r.id: (r.cluster_id, r.cluster_size) for r in clusters.collect()} == {"a": ("a", 2), "b": ("a", 2), "c": ("c", 1)}
