@@ -4,10 +4,11 @@ plan, pushed-down filters, and a job count that does not grow with the number of
 import gzip
 import os
 
-from wxetl.operators import spatial
+from wxetl.operators import models, spatial
 from wxetl.operators import readings as R
 from wxetl.plans import reports
 from wxetl.plans.raw_zone import RawZone
+from wxetl.schemas import CLEAN_READINGS
 from wxetl.sources import raw_files
 
 
@@ -55,6 +56,19 @@ def test_job_count_does_not_grow_with_files(spark, scratch):
     assert jobs_many == jobs_few
 
 
+def _readings(spark, *values):
+    """One station's June values of successive years, as (tavg, prcp)."""
+    rows = [(2000 + i, 6, t, None, None, p, None, None, None, "S") for i, (t, p) in enumerate(values)]
+    return spark.createDataFrame(rows, CLEAN_READINGS)
+
+
+def test_scoring_readings_moves_them_once(spark):
+    scores = models.reading_anomaly_scores(_readings(spark, (1.0, None), (2.0, None), (4.0, None), (9.0, None), (5.0, None)))
+    assert _plan(scores).count("Exchange ") == 1
+    got = {r.year: (r.expected_tavg, round(r.score, 6)) for r in scores.collect()}
+    assert got == {2000 + i: (4.0, round((x - 4) / (2 * 1.4826), 6)) for i, x in enumerate([1, 2, 4, 9, 5])}
+
+
 def test_clusters_send_no_labels_to_the_driver(spark, monkeypatch):
     plans, materialize = [], spatial.materialize
 

@@ -5,7 +5,7 @@ coefficients, never rows, reach the driver."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxetl.functions.values import counted, index_month, index_year, month_index, value_or_null
@@ -168,6 +168,13 @@ def climate_classification(normals: DataFrame, latitudes: DataFrame) -> DataFram
 
 
 # Unusual readings
+def _middle(ordered: Column) -> Column:
+    """The median of a sorted array."""
+    n = F.size(ordered)
+    low, high = F.get(ordered, F.floor((n - 1) / 2).cast("int")), F.get(ordered, F.floor(n / 2).cast("int"))
+    return low * 0.5 + high * 0.5
+
+
 def reading_anomaly_scores(
     deduped: DataFrame, min_years: int = 5, limit: float = 3.5, usual_spread: float = 2.0
 ) -> DataFrame:
@@ -179,20 +186,19 @@ def reading_anomaly_scores(
     ``min_years`` years or without any spread take the mean spread of the station's other
     months, and stations that have none ``usual_spread`` degrees, so every reading is scored.
     """
-    values = deduped.filter(counted("tavg")).select(
+    values = deduped.filter(counted("tavg")).dropna(subset=["station_id", "month"]).select(
         "station_id", "year", "month", F.col("tavg").cast("double").alias("x")
     )
-    centre = values.groupBy("station_id", "month").agg(
-        F.percentile("x", 0.5).alias("median"), F.count(F.lit(1)).alias("n_years")
-    )
-    dev = values.join(centre, ["station_id", "month"]).withColumn("absdev", F.abs(F.col("x") - F.col("median")))
-    own = dev.groupBy("station_id", "month").agg(
-        (F.percentile("absdev", 0.5) * 1.4826).alias("mad"), F.first("n_years").alias("n")
-    )
-    own = own.withColumn("mad", F.when((F.col("mad") > 0) & (F.col("n") >= min_years), F.col("mad")))
+    # A station's series is short, so it moves once and stays together for all further steps.
+    history = F.sort_array(F.collect_list(F.struct("x", "year")))
+    months = values.repartition("station_id").groupBy("station_id", "month").agg(history.alias("history"))
+    centred = months.withColumn("median", _middle(F.col("history.x")))
+    departures = F.transform("history.x", lambda x: F.abs(x - F.col("median")))
+    own = centred.withColumn("mad", _middle(F.sort_array(departures)) * 1.4826)
+    own = own.withColumn("mad", F.when((F.col("mad") > 0) & (F.size("history") >= min_years), F.col("mad")))
     wider = F.avg("mad").over(Window.partitionBy("station_id"))
-    spread = own.select("station_id", "month", F.coalesce("mad", wider, F.lit(usual_spread)).alias("mad"))
-    scored = dev.join(spread, ["station_id", "month"])
+    spread = own.withColumn("mad", F.coalesce("mad", wider, F.lit(usual_spread)))
+    scored = spread.select("station_id", "month", "median", "mad", F.inline("history"))
     z = (F.col("x") - F.col("median")) / F.col("mad")
     return scored.select(
         "station_id",
