@@ -4,7 +4,9 @@ plan, pushed-down filters, and a job count that does not grow with the number of
 import gzip
 import os
 
-from wxetl.operators import models, spatial
+from pyspark.sql import functions as F
+
+from wxetl.operators import analytics, models, spatial
 from wxetl.operators import readings as R
 from wxetl.plans import reports
 from wxetl.plans.raw_zone import RawZone
@@ -69,6 +71,17 @@ def test_scoring_readings_moves_them_once(spark):
     assert got == {2000 + i: (4.0, round((x - 4) / (2 * 1.4826), 6)) for i, x in enumerate([1, 2, 4, 9, 5])}
 
 
+def test_only_repeated_months_are_compared(spark):
+    rows = _readings(spark, (1.0, 1.0), (2.0, 2.0), (3.0, float("nan")))
+    again = _readings(spark, (1.0, 1.5), (2.0, 2.0)).withColumn("object_key", F.lit("b"))
+    repeated = analytics.duplicate_reading_keys(rows.withColumn("object_key", F.lit("a")).union(again).union(again))
+    # Plans are printed from the result down: the rows multiply only above the filter.
+    plan = _plan(repeated)
+    assert plan.index("Expand") < plan.index("Filter (n_rows") < plan.index("Window")
+    got = {r.year: (r.n_rows, r.n_versions, r.n_objects) for r in repeated.collect()}
+    assert got == {2000: (3, 2, 2), 2001: (3, 1, 2)}
+
+
 def test_clusters_send_no_labels_to_the_driver(spark, monkeypatch):
     plans, materialize = [], spatial.materialize
 
