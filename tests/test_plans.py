@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from wxetl.operators import analytics, models, spatial
+from wxetl.operators import analytics, models, spatial, timeseries
 from wxetl.operators import readings as R
 from wxetl.plans import reports
 from wxetl.plans.raw_zone import RawZone
@@ -71,6 +71,13 @@ def test_scoring_readings_moves_them_once(spark):
     assert got == {2000 + i: (4.0, round((x - 4) / (2 * 1.4826), 6)) for i, x in enumerate([1, 2, 4, 9, 5])}
 
 
+def test_ranking_precipitation_sorts_once(spark):
+    ranks = timeseries.precipitation_percentile_months(_readings(spark, (None, 5.0), (None, 1.0), (None, 5.0)))
+    plan = _plan(ranks)
+    assert plan.count("Sort [") == plan.count("Exchange ") == 1
+    assert {r.year: (r.n_years, r.rank) for r in ranks.collect()} == {2000: (3, 2), 2001: (3, 1), 2002: (3, 2)}
+
+
 def test_only_repeated_months_are_compared(spark):
     rows = _readings(spark, (1.0, 1.0), (2.0, 2.0), (3.0, float("nan")))
     again = _readings(spark, (1.0, 1.5), (2.0, 2.0)).withColumn("object_key", F.lit("b"))
