@@ -54,6 +54,16 @@ def test_grid_values_are_weighted_by_distance(spark, locations):
     assert (10, 20) not in got and got[(-45, 100)].tavg is None and got[(-45, 100)].prcp == 3.0
 
 
+def test_a_year_travels_to_a_grid_point_in_one_row(spark, locations):
+    rows = [(2000, m, float(m), None, None, None if m % 2 else 5.0, None, None, None, "mid") for m in range(1, 13)]
+    grid = regional.interpolated_climate_grid(spark.createDataFrame(rows, CLEAN_READINGS), locations)
+    # Plans are printed from the result down: months are unpacked after the move.
+    plan = grid._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange hashpartitioning(grid_lat")
+    got = {(r.month, round(r.tavg, 9), r.prcp) for r in grid.collect()}
+    assert got == {(m, float(m), None if m % 2 else 5.0) for m in range(1, 13)}
+
+
 def test_neighbours_share_a_month_and_a_region(spark, locations):
     rng = random.Random(1)
     rows = [(s, y, m, rng.gauss(0, 2)) for s in PLACES for y in (2000, 2001) for m in (1, 2) if rng.random() < 0.8]

@@ -46,10 +46,18 @@ def interpolated_climate_grid(deduped: DataFrame, locations: DataFrame, radius_k
 
     Each value is the mean of the stations that have it, weighted by the inverse square of
     their distance; within 1 km all stations weigh the same.
+
+    A station's months of one year travel in one row to each of its grid points.
     """
     values = deduped.filter(counted("tavg") | counted("prcp")).select("station_id", "year", "month", "tavg", "prcp")
+    months = F.collect_list(F.struct("month", "tavg", "prcp"))
+    years = values.repartition("station_id").groupBy("station_id", "year").agg(months.alias("months"))
     near = F.greatest("distance_km", F.lit(1.0))
-    offers = values.join(served_grid_points(locations, radius_km), "station_id").withColumn("weight", 1 / (near * near))
+    sent = years.join(served_grid_points(locations, radius_km), "station_id").select(
+        "grid_lat", "grid_lon", "year", (1 / (near * near)).alias("weight"), "months.month", "months.tavg", "months.prcp"
+    )
+    arrived = sent.repartition("grid_lat", "grid_lon", "year")
+    offers = arrived.select("grid_lat", "grid_lon", "year", "weight", F.inline(F.arrays_zip("month", "tavg", "prcp")))
 
     def weighted(name: str) -> Column:
         value = value_or_null(name).cast("double")
