@@ -44,6 +44,36 @@ def test_readings_csv_round_trip_both_layouts(spark, scratch):
     assert {r[0] for r in back.select("station_id").collect()} == {"01001", "00002", "A"}
 
 
+def test_ids_with_special_characters_come_back_from_csv(spark, scratch):
+    # Ids made up for the test.
+    ids = ['a"b', "a\\b", "a,b", '\\"', " a ", None, "-", "#a", "é"]
+    df = spark.createDataFrame([(2020, 1, 1e10, -0.5, None, 1e-5, None, None, 3, i) for i in ids], CLEAN_READINGS)
+    clean_files.write_readings_by_station(df, os.path.join(scratch, "readings"))
+    assert_same_rows(clean_files.read_clean_readings(spark, os.path.join(scratch, "readings")).collect(), df.collect())
+
+
+def test_malformed_csv_row_fails_the_read(spark, scratch):
+    # Lines made up for the test: a field too few, and a number that is none.
+    for n, line in enumerate(["2020,1,,,,,,,A", "2020,x,,,,,,,,A", '2020,1,,,,,,,"A"']):
+        os.makedirs(f"{scratch}/{n}/A")
+        with open(f"{scratch}/{n}/A/part.csv", "w") as file:
+            file.write("header\n" + line + "\n")
+        with pytest.raises(Exception):
+            clean_files.read_clean_readings(spark, f"{scratch}/{n}").collect()
+
+
+def test_reading_many_station_folders_takes_few_tasks(spark, scratch):
+    df = spark.range(300).selectExpr("2020 year", "1 month", *[f"1.5f {c}" for c in CLEAN_READINGS.names[2:8]], "1 tsun", "cast(id as string) station_id")
+    clean_files.write_readings_by_station(df, os.path.join(scratch, "readings"))
+    context = spark.sparkContext
+    context.setJobGroup("read-back", "station folders read back")
+    assert clean_files.read_clean_readings(spark, os.path.join(scratch, "readings")).count() == 300
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("read-back") for s in status.getJobInfo(job).stageIds}
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert sum(info.numTasks for info in map(status.getStageInfo, stages) if info) < 300
+
+
 def test_station_files_of_a_task_that_runs_again_are_replaced(spark, scratch):
     # Ids made up for the test: one needs escaping, one looks like a number.
     rows = spark.createDataFrame([("a:b", "2020,1"), ("a:b", "2020,2"), ("007", "2020,1")], "station_id string, line string")
