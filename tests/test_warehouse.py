@@ -140,6 +140,19 @@ def test_an_update_writes_only_the_partitions_of_its_keys(spark, scratch):
     assert old.count() == 42  # the earlier version stays readable
 
 
+def test_an_update_leaves_other_years_of_its_stations_alone(spark, scratch):
+    readings = spark.range(30).selectExpr("cast(if(id = 29, null, 1990 + id) as int) year", "1 month", *[f"1.5f {c}" for c in CLEAN_READINGS.names[2:8]], "1 tsun", "'S1' station_id")
+    wh = Warehouse(spark, scratch)
+    wh.publish({"staging_readings": conform_readings(readings)})
+    before = wh.current()["staging_readings"]
+    recent = conform_readings(readings.filter("year = 2018").withColumn("tsun", readings["tsun"] + 1))
+    wh.update("staging_readings", recent, recent.select("station_id", "year", "month"), ["station_id", "year", "month"])
+    assert len(before) == 30 and len(set(before) - set(wh.current()["staging_readings"])) == 1
+    assert sorted(r["tsun"] for r in wh.read("staging_readings").collect()) == [1] * 29 + [2]
+    wh.update("staging_readings", recent, recent.select("station_id"), ["station_id"])  # all years, null included
+    assert [(r["year"], r["tsun"]) for r in wh.read("staging_readings").collect()] == [(2018, 2)]
+
+
 def test_two_updates_at_once_lose_nothing(spark, scratch, monkeypatch):
     wh = Warehouse(spark, scratch, slices=8)
     wh.publish({"staging_readings": _table(spark, [(f"S{i}", 1, 1.0) for i in range(40)])})

@@ -24,8 +24,8 @@ TABLES = {
 }
 
 
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, TABLES)
+def open_warehouse(spark: SparkSession, root: str, slices: int = 1) -> Warehouse:
+    return Warehouse(spark, root, TABLES, slices)
 
 
 def start(warehouse: Warehouse, readings: DataFrame, countries: DataFrame) -> None:
