@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from wxetl.operators import quality
@@ -52,6 +53,16 @@ def test_ids_with_special_characters_come_back_from_csv(spark, scratch):
     assert_same_rows(clean_files.read_clean_readings(spark, os.path.join(scratch, "readings")).collect(), df.collect())
 
 
+def test_csv_lines_hold_numbers_that_read_back_equal():
+    values = [1013.5, 20.0, 0.1, 1e-5, 3.4e38, -0.0, float("nan"), float("inf"), float("-inf"), None]
+    floats = pa.array(values, pa.float32())
+    batch = pa.record_batch([pa.array(["A"] * 10), pa.array([2020] * 9 + [None], pa.int32()), floats, pa.array(["A"] * 10)], names=["s", "year", "tavg", "id"])
+    (lines,) = clean_files._csv_lines([batch])
+    fields = [line.split(",") for line in lines.column(1).to_pylist()]
+    assert fields[6:] == [["2020", "NaN", "A"], ["2020", "Infinity", "A"], ["2020", "-Infinity", "A"], ["", "", "A"]]
+    assert pa.array([float(f[1]) for f in fields[:6]], pa.float32()) == floats[:6]
+
+
 def test_malformed_csv_row_fails_the_read(spark, scratch):
     # Lines made up for the test: a field too few, and a number that is none.
     for n, line in enumerate(["2020,1,,,,,,,A", "2020,x,,,,,,,,A", '2020,1,,,,,,,"A"']):
